@@ -56,56 +56,51 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Returns the input columns plus ``status`` (``'skip'``, ``'good'`` or
     ``'bad'``), ``reason`` for bad lines (``'fields'``, ``'timestamp'`` or
     ``'number'``) and the ten typed fields (null unless good).
+
+    The work is staged so each expensive step runs once per line: strip
+    the byte-order mark and carriage return, split once, unquote all
+    fields with one ``transform``, then type and check the fields.
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
-    staged = lines.withColumn("_text", text)
-    quotes = F.length(F.col("_text")) - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
-    parts = F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES)
-    staged = staged.withColumn(
-        "_parts", F.when(quotes % 2 == 0, parts).otherwise(F.lit(None).cast("array<string>")))
-    fields = {
-        name: _empty_to_null(_unquote(F.try_element_at(F.col("_parts"), F.lit(i + 1))))
-        for i, name in enumerate(DROP_FIELDS)
-    }
-    staged = staged.withColumns({f"_f_{k}": v for k, v in fields.items()})
+    stage1 = lines.withColumn("_text", text)
+    quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
+    parts = F.when(quotes % 2 == 0, F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES))
+    stage2 = stage1.withColumn("_parts", parts)
+    fields = F.transform("_parts", lambda p: _empty_to_null(_unquote(p)))
+    stage3 = stage2.withColumn("_fields", fields)
+
+    def field(name: str) -> Column:
+        return F.try_element_at(F.col("_fields"), F.lit(DROP_FIELDS.index(name) + 1))
 
     skip = (F.trim(F.col("_text")) == "") | (F.col("_text") == DROP_HEADER)
     n_fields_ok = F.coalesce(F.size(F.col("_parts")) == len(DROP_FIELDS), F.lit(False))
-    ts_raw = F.col("_f_occurred_at")
-    ts = F.when(ts_raw.rlike(_TIMESTAMP), F.try_cast(ts_raw, "timestamp_ntz"))
-    ts_ok = ts_raw.isNull() | ts.isNotNull()
-
-    def number_ok(name: str, pattern: str, kind: str) -> Column:
-        raw = F.col(f"_f_{name}")
-        return raw.isNull() | (raw.rlike(pattern) & F.try_cast(raw, kind).isNotNull())
-
-    nums_ok = (number_ok("x", _DECIMAL, "double") & number_ok("y", _DECIMAL, "double")
-               & F.col("_f_report_id").isNotNull()
-               & number_ok("report_id", _INTEGER, "bigint"))
-    reason = (F.when(skip, F.lit(None))
-              .when(~n_fields_ok, F.lit("fields"))
+    ts_raw = field("occurred_at")
+    ts = F.when(ts_raw.rlike(_TIMESTAMP), ts_raw.try_cast("timestamp_ntz"))
+    x, y, rid = (field("x").try_cast("double"), field("y").try_cast("double"),
+                 field("report_id").try_cast("bigint"))
+    stage4 = stage3.withColumns({"_skip": skip, "_n_ok": n_fields_ok, "_ts": ts, "_x": x,
+                                 "_y": y, "_rid": rid})
+
+    def number_ok(name: str, typed: str, pattern: str) -> Column:
+        raw = field(name)
+        return raw.isNull() | (raw.rlike(pattern) & F.col(typed).isNotNull())
+
+    ts_ok = ts_raw.isNull() | F.col("_ts").isNotNull()
+    nums_ok = (number_ok("x", "_x", _DECIMAL) & number_ok("y", "_y", _DECIMAL)
+               & F.col("_rid").isNotNull() & field("report_id").rlike(_INTEGER))
+    reason = (F.when(F.col("_skip"), F.lit(None))
+              .when(~F.col("_n_ok"), F.lit("fields"))
               .when(~ts_ok, F.lit("timestamp"))
               .when(~nums_ok, F.lit("number")))
-    status = F.when(skip, F.lit("skip")).when(reason.isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    good = status == "good"
-    typed = {
-        "occurred_at": ts,
-        "category": F.col("_f_category"),
-        "descript": F.col("_f_descript"),
-        "day_of_week": F.col("_f_day_of_week"),
-        "district": F.col("_f_district"),
-        "resolution": F.col("_f_resolution"),
-        "address": F.col("_f_address"),
-        "x": F.try_cast(F.col("_f_x"), "double"),
-        "y": F.try_cast(F.col("_f_y"), "double"),
-        "report_id": F.try_cast(F.col("_f_report_id"), "bigint"),
-    }
-    out = staged.withColumns({
-        "status": status,
-        "reason": reason,
-        **{k: F.when(good, v) for k, v in typed.items()},
-    })
-    return out.drop("_text", "_parts", *[f"_f_{k}" for k in fields])
+    stage5 = stage4.withColumn("reason", reason)
+    status = (F.when(F.col("_skip"), F.lit("skip"))
+              .when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+    stage6 = stage5.withColumn("status", status)
+    good = F.col("status") == "good"
+    typed = {"occurred_at": F.col("_ts"), **{c: field(c) for c in DROP_FIELDS[1:7]},
+             "x": F.col("_x"), "y": F.col("_y"), "report_id": F.col("_rid")}
+    out = stage6.withColumns({k: F.when(good, v) for k, v in typed.items()})
+    return out.drop("_text", "_parts", "_fields", "_skip", "_n_ok", "_ts", "_x", "_y", "_rid")
 
 
 def parse_drop_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

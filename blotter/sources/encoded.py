@@ -18,7 +18,7 @@ def parse_encoded_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     parts = F.split(F.col(column), ",")
     staged = lines.select(parts.alias("_p")).filter(F.size("_p") >= 2)
     return staged.select(*[
-        F.try_cast(F.trim(F.try_element_at(F.col("_p"), F.lit(i + 1))), "int").alias(name)
+        F.trim(F.try_element_at(F.col("_p"), F.lit(i + 1))).try_cast("int").alias(name)
         for i, name in enumerate(ENCODED_COLUMNS)
     ])
 

@@ -124,10 +124,16 @@ def _code_sql(c: str, vocab_table: str = "v") -> str:
             f"(SELECT count(*) FROM {vocab_table} WHERE feature = '{c}'))")
 
 
-ENCODE_EXPORT_SQL = f"""
+_CODES_SQL = ", ".join(f"CAST({_code_sql(c)} AS INTEGER) AS {o}" for c, o in
+                      zip(FEATURE_COLUMNS + [LABEL], CODE_COLUMNS + ["label_code"]))
+
+CODED_ROWS_SQL = f"""
 WITH l AS ({_LABELLED_SQL}), v AS ({_vocab_sql(FEATURE_COLUMNS + [LABEL])})
-SELECT report_id, {', '.join(f"CAST({_code_sql(c)} AS INTEGER) AS {o}" for c, o in zip(FEATURE_COLUMNS + [LABEL], CODE_COLUMNS + ['label_code']))}
-FROM l
+SELECT report_id, reported_at, {_CODES_SQL} FROM l
+"""
+
+ENCODE_EXPORT_SQL = f"""
+SELECT report_id, hour_code, day_code, district_code, address_code, label_code FROM ({CODED_ROWS_SQL})
 """
 
 
@@ -259,6 +265,5 @@ WITH a AS ({_LABELLED_SQL}),
 l AS (SELECT *, CASE WHEN {_U_SQL} < 0.6 THEN 'train' ELSE 'test' END AS split FROM a),
 t AS (SELECT * FROM l WHERE split = 'train'),
 v AS ({_vocab_sql(FEATURE_COLUMNS, 't')} UNION ALL {_vocab_sql([LABEL], 'l')})
-SELECT report_id, split, {', '.join(f"CAST({_code_sql(c)} AS INTEGER) AS {o}" for c, o in zip(FEATURE_COLUMNS + [LABEL], CODE_COLUMNS + ['label_code']))}
-FROM l
+SELECT report_id, split, {_CODES_SQL} FROM l
 """

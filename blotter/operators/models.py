@@ -8,6 +8,7 @@ carries its vocabularies, so saving it saves everything needed to score.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -55,18 +56,30 @@ def logistic(reg_param: float = 1.0, intercept: bool = True, max_iter: int = 100
                               maxIter=max_iter, tol=tol, standardization=True)
 
 
-def decision_tree(bins: int, impurity: str = "gini", max_depth: int = 30,
-                  seed: int = 11) -> DecisionTreeClassifier:
+def min_node_rows(n_train: int, share: float = 0.01) -> int:
+    """Smallest node a tree may split into: ``share`` of the training rows.
+
+    Without it a depth-30 tree memorises feature combinations seen once
+    and scores below always guessing the largest class; with it the depth
+    limit still applies but leaves hold enough rows to vote.
+    """
+    return max(1, math.ceil(share * n_train))
+
+
+def decision_tree(bins: int, impurity: str = "gini", max_depth: int = 30, seed: int = 11,
+                  min_instances: int = 1) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol="features", labelCol="label_idx", impurity=impurity,
                                   maxDepth=max_depth, maxBins=bins, seed=seed,
-                                  maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+                                  minInstancesPerNode=min_instances,
+                                  maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10)
 
 
 def random_forest(bins: int, num_trees: int = 50, impurity: str = "entropy", max_depth: int = 15,
-                  subset: str = "sqrt", seed: int = 11) -> RandomForestClassifier:
+                  subset: str = "sqrt", seed: int = 11, min_instances: int = 1) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol="features", labelCol="label_idx", numTrees=num_trees,
                                   impurity=impurity, maxDepth=max_depth, maxBins=bins,
-                                  featureSubsetStrategy=subset, seed=seed, maxMemoryInMB=1024,
+                                  minInstancesPerNode=min_instances,
+                                  featureSubsetStrategy=subset, seed=seed, maxMemoryInMB=2048,
                                   cacheNodeIds=True, checkpointInterval=10)
 
 

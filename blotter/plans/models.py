@@ -3,6 +3,10 @@ a random forest, each trained on the 60/40 seeded split of labelled rows."""
 
 from __future__ import annotations
 
+import functools
+import glob
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,32 @@ def prepared(spark: SparkSession, data_dir: str, calendar: bool = False, train_v
     return rows, vocab
 
 
+_FITTED: dict = {}
+
+
+def _input_stamp(data_dir: str) -> tuple:
+    """Names, sizes and modification times of the files below ``data_dir``."""
+    files = sorted(glob.glob(os.path.join(data_dir, "**"), recursive=True))
+    return tuple((f, os.path.getsize(f), os.path.getmtime(f)) for f in files if os.path.isfile(f))
+
+
+def fitted_once(fit):
+    """Fit a model once per session and input: the fits are seeded, so the
+    scoring, evaluation, round-trip and description jobs that share a model
+    reuse it instead of training it again.  Inputs that are not local
+    folders are refitted each time."""
+    @functools.wraps(fit)
+    def wrapper(spark: SparkSession, data_dir: str, *args, **kwargs):
+        if not os.path.isdir(data_dir):
+            return fit(spark, data_dir, *args, **kwargs)
+        key = (fit.__name__, id(spark), data_dir, args, tuple(sorted(kwargs.items())),
+               _input_stamp(data_dir))
+        if key not in _FITTED:
+            _FITTED[key] = fit(spark, data_dir, *args, **kwargs)
+        return _FITTED[key]
+    return wrapper
+
+
 def _train(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("split") == "train")
 
@@ -41,6 +71,7 @@ def scored_rows(scored: DataFrame) -> DataFrame:
                          F.when(test, F.col(LABEL) == F.col("predicted_label")).alias("correct"))
 
 
+@fitted_once
 def fit_logistic(spark: SparkSession, data_dir: str, one_hot: bool = False):
     rows, vocab = prepared(spark, data_dir, train_vocab=one_hot)
     model = models.fit(_train(rows), vocab, ADDRESS, LABEL, models.logistic(1.0, True), one_hot)
@@ -95,6 +126,7 @@ def tuning_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.select(pos.alias("position"), "grid_pos", "reg_param", "intercept", "error")
 
 
+@fitted_once
 def fit_tree(spark: SparkSession, data_dir: str, calendar: bool = True):
     rows, vocab = prepared(spark, data_dir, calendar=calendar)
     cols = CALENDAR if calendar else ADDRESS
@@ -116,6 +148,7 @@ def decision_tree_address_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(models.score(model, rows))
 
 
+@fitted_once
 def fit_forest(spark: SparkSession, data_dir: str):
     rows, vocab = prepared(spark, data_dir)
     train = _train(rows)

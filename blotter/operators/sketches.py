@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "item string, cnt long, is_total boolean"
+_SUMMARY_SCHEMA = "item string, cnt long"
 
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
@@ -32,15 +32,10 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        rows = 0
         for b in batches:
-            rows += len(b)
             batch = b["item"].dropna().value_counts()
             counters = _prune(counters.add(batch, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.values.astype("int64"),
-                            "is_total": False})
-        total = pd.DataFrame({"item": [None], "cnt": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.values.astype("int64")})
     return summarise
 
 
@@ -57,10 +52,10 @@ def heavy_hitters(df: DataFrame, item: str, share: float, error: float) -> DataF
     k = int(-(-1 // error))
     summaries = df.select(F.col(item).cast("string").alias("item")) \
         .mapInPandas(_summaries(k), _SUMMARY_SCHEMA)
-    per_item = summaries.groupBy("item", "is_total").agg(F.sum("cnt").alias("est"))
-    total = per_item.filter(F.col("is_total")).select(F.col("est").alias("n"), F.lit(1).alias("_one"))
-    found = per_item.filter(~F.col("is_total")).withColumn("_one", F.lit(1))
-    # The total is a single row, so it is broadcast and joined on a constant key.
+    found = summaries.groupBy("item").agg(F.sum("cnt").alias("est")).withColumn("_one", F.lit(1))
+    # n is a plain row count, which a Parquet scan answers from file metadata;
+    # it is a single row, so it is broadcast and joined on a constant key.
+    total = df.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
     joined = found.join(F.broadcast(total), "_one")
     return joined.filter(F.col("est") >= F.lit(share - error) * F.col("n")) \
         .select(F.col("item").alias(item), F.col("est").cast("long").alias("est"))

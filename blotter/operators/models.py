@@ -66,12 +66,26 @@ def min_node_rows(n_train: int, share: float = 0.01) -> int:
     return max(1, math.ceil(share * n_train))
 
 
+def spread_for_trees(train: DataFrame, n_rows: int, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Training rows spread over enough partitions for tree learning.
+
+    MLlib finds each node's best split in the reduce tasks of a shuffle
+    with as many partitions as the training rows, and every partition
+    ships a dense statistics array per node.  So a small table read as one
+    partition leaves split finding on one core, while very many partitions
+    multiply the arrays.  Use every core, and one partition per
+    ``rows_per_partition`` rows beyond that.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return train.repartition(max(cores, math.ceil(n_rows / rows_per_partition)))
+
+
 def decision_tree(bins: int, impurity: str = "gini", max_depth: int = 30, seed: int = 11,
                   min_instances: int = 1) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol="features", labelCol="label_idx", impurity=impurity,
                                   maxDepth=max_depth, maxBins=bins, seed=seed,
                                   minInstancesPerNode=min_instances,
-                                  maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10)
+                                  maxMemoryInMB=256, cacheNodeIds=True, checkpointInterval=10)
 
 
 def random_forest(bins: int, num_trees: int = 50, impurity: str = "entropy", max_depth: int = 15,
@@ -79,7 +93,7 @@ def random_forest(bins: int, num_trees: int = 50, impurity: str = "entropy", max
     return RandomForestClassifier(featuresCol="features", labelCol="label_idx", numTrees=num_trees,
                                   impurity=impurity, maxDepth=max_depth, maxBins=bins,
                                   minInstancesPerNode=min_instances,
-                                  featureSubsetStrategy=subset, seed=seed, maxMemoryInMB=2048,
+                                  featureSubsetStrategy=subset, seed=seed, maxMemoryInMB=256,
                                   cacheNodeIds=True, checkpointInterval=10)
 
 

@@ -136,8 +136,9 @@ def fit_tree(spark: SparkSession, data_dir: str, calendar: bool = True):
     rows, vocab = prepared(spark, data_dir, calendar=calendar)
     cols = CALENDAR if calendar else ADDRESS
     train = _train(rows)
-    learner = models.decision_tree(models.max_bins(vocab, cols),
-                                   min_instances=models.min_node_rows(train.count()))
+    n = train.count()
+    learner = models.decision_tree(models.max_bins(vocab, cols), min_instances=models.min_node_rows(n))
+    train = models.spread_for_trees(train, n)
     return rows, vocab, models.fit(train, vocab, cols, LABEL, learner)
 
 
@@ -157,8 +158,10 @@ def decision_tree_address_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_forest(spark: SparkSession, data_dir: str):
     rows, vocab = prepared(spark, data_dir)
     train = _train(rows)
+    n = train.count()
     learner = models.random_forest(models.max_bins(vocab, ADDRESS),
-                                   min_instances=models.min_node_rows(train.count(), FOREST_NODE_SHARE))
+                                   min_instances=models.min_node_rows(n, FOREST_NODE_SHARE))
+    train = models.spread_for_trees(train, n)
     return rows, vocab, models.fit(train, vocab, ADDRESS, LABEL, learner)
 
 

@@ -6,6 +6,9 @@ Coding uses ``StringIndexerModel`` built from those lists, a JVM-side
 lookup that also tags the output with nominal metadata, so tree learners
 see every coded column as an unordered category.  Null and unseen values
 take the reserved code ``len(values)``.
+
+Jobs that only export codes use ``encode_with_table`` instead, which joins
+the distributed vocabulary table and never gathers it on the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
+
 
 def vocabulary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(feature, value, code) for every distinct non-null value of each column.
@@ -73,6 +78,41 @@ def encode(df: DataFrame, vocab: dict[str, list[str]], columns: Sequence[str],
     return staged
 
 
+def encode_with_table(df: DataFrame, table: DataFrame, columns: Sequence[str], outputs: Sequence[str],
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add integer codes ``outputs`` for ``columns`` by joining a vocabulary
+    table of (feature, value, code); null or unseen values get the arity.
+
+    The vocabulary stays distributed: only the per-feature arities (one row
+    per feature) reach the driver.  A feature's lookup is broadcast when
+    its arity is at most ``max_broadcast_rows`` and joined by shuffle
+    otherwise, so millions of addresses never pass through one process.
+    """
+    arity = {r["feature"]: r["n"] for r in
+             table.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = df
+    for c, o in zip(columns, outputs):
+        n = arity.get(c, 0)
+        lookup = table.filter(F.col("feature") == c).select(F.col("value").alias("_v"),
+                                                             F.col("code").alias("_code"))
+        if n <= max_broadcast_rows:
+            lookup = F.broadcast(lookup)
+        out = (out.join(lookup, F.col(c).cast("string") == F.col("_v"), "left")
+               .withColumn(o, F.coalesce(F.col("_code"), F.lit(n)).cast("int"))
+               .drop("_v", "_code"))
+    return out
+
+
+def decode_with_table(df: DataFrame, table: DataFrame, feature: str, code: str, out: str,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Turn ``code`` back into the value of ``feature`` through a vocabulary
+    table, comparing codes as numbers; a code outside it decodes to null."""
+    lookup = table.filter(F.col("feature") == feature).select(F.col("code").cast("long").alias("_c"),
+                                                              F.col("value").alias(out))
+    lookup = bounded_broadcast(lookup, max_broadcast_rows)
+    return df.join(lookup, F.col(code).cast("long") == F.col("_c"), "left").drop("_c")
+
+
 def decode(df: DataFrame, labels: Sequence[str], code: str, out: str) -> DataFrame:
     """Turn numeric codes back into names through the label list."""
     staged = df.withColumn("_code_d", F.col(code).cast("double"))

@@ -26,7 +26,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.lookup import bounded_broadcast
+from blotter.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def basket(items: Sequence[Column]) -> Column:
@@ -50,9 +50,11 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.015, items: str
     basket found.
     """
     b = baskets.select(F.col(items).alias("items"))
-    stats = b.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("w")).first()
-    n = stats["n"] if n is None else n
-    width = max_items if max_items is not None else (stats["w"] or 0)
+    if n is None or max_items is None:
+        stats = b.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("w")).first()
+        n = stats["n"] if n is None else n
+        max_items = (stats["w"] or 0) if max_items is None else max_items
+    width = max_items
     threshold = min_count(n, min_support)
     if n == 0 or width == 0:
         return b.sparkSession.createDataFrame([], "items array<string>, size int, freq bigint")
@@ -94,21 +96,38 @@ def frequent_itemsets_fpgrowth(baskets: DataFrame, min_support: float = 0.015,
                                      F.size("items").alias("size"), "freq")
 
 
-def association_rules(itemsets: DataFrame, n: int, min_size: int = 3) -> DataFrame:
+def itemset_bound(width: int, min_support: float) -> int:
+    """Most frequent itemsets baskets of at most ``width`` items can have.
+
+    Each basket holds at most ``2**width - 1`` non-empty subsets and each
+    frequent itemset needs ``min_support * n`` of them, so there are at most
+    ``(2**width - 1) / min_support`` frequent itemsets, whatever ``n`` is.
+    """
+    return math.floor((2 ** width - 1) / min_support)
+
+
+def association_rules(itemsets: DataFrame, n: int, min_size: int = 3,
+                      max_itemsets: int | None = None) -> DataFrame:
     """One rule per frequent itemset ``S`` of at least ``min_size`` items and
     each item ``j`` of ``S``: ``S - j => j``.
 
     ``confidence = freq(S) / freq(S - j)``; ``interest = confidence -
     freq(j) / n`` (signed; not lift).  The antecedent and consequent
     supports are equi-joins of the itemset table on sorted arrays; the
-    itemset table is small and its size is checked before broadcasting.
+    itemset table is small: it is broadcast when ``max_itemsets``, a proven
+    bound on its rows (see ``itemset_bound``), allows, and otherwise only
+    after its rows are counted.
     """
     sets = itemsets.select("items", "freq")
-    lookup = bounded_broadcast(sets.select(F.col("items").alias("antecedent"),
-                                           F.col("freq").alias("ante_freq")))
-    single = bounded_broadcast(sets.filter(F.size("items") == 1)
-                               .select(F.col("items")[0].alias("consequent"),
-                                       F.col("freq").alias("cons_freq")))
+
+    def small(df: DataFrame) -> DataFrame:
+        if max_itemsets is not None and max_itemsets <= BROADCAST_MAX_ROWS:
+            return F.broadcast(df)
+        return bounded_broadcast(df)
+
+    lookup = small(sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("ante_freq")))
+    single = small(sets.filter(F.size("items") == 1)
+                   .select(F.col("items")[0].alias("consequent"), F.col("freq").alias("cons_freq")))
     rules = (sets.filter(F.size("items") >= min_size)
              .select("items", "freq", F.explode("items").alias("consequent"))
              .withColumn("antecedent", F.array_remove("items", F.col("consequent"))))

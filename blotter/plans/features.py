@@ -16,6 +16,7 @@ from blotter.functions.text import normalize
 from blotter.operators import encoding, features, splits
 from blotter.plans.sql import hour2 as sql_hour2
 from blotter.plans.sql import norm
+from blotter.session import shared_dir
 from blotter.sources.encoded import parse_encoded_lines
 from blotter.sources.tables import read_incidents
 
@@ -104,11 +105,14 @@ def coded_rows(spark: SparkSession, data_dir: str):
     """Labelled rows coded with vocabularies fitted on all labelled rows.
 
     Returns (coded DataFrame with report_id, reported_at, the four feature
-    codes and label_code; the vocabulary).
+    codes and label_code; the vocabulary as a (feature, value, code) table,
+    checkpointed in the shared folder so every join reads one fixed copy).
     """
     rows = labelled_rows(spark, data_dir)
-    vocab = encoding.fit_vocabulary(rows, FEATURE_COLUMNS + [LABEL])
-    coded = encoding.encode(rows, vocab, FEATURE_COLUMNS + [LABEL], CODE_COLUMNS + ["label_code"])
+    shared_dir(spark)
+    vocab = encoding.vocabulary_table(rows, FEATURE_COLUMNS + [LABEL]).checkpoint(eager=True)
+    coded = encoding.encode_with_table(rows, vocab, FEATURE_COLUMNS + [LABEL],
+                                       CODE_COLUMNS + ["label_code"])
     return coded.select("report_id", "reported_at", *CODE_COLUMNS, "label_code",
                         *FEATURE_COLUMNS, LABEL), vocab
 
@@ -177,7 +181,7 @@ SELECT hour_code, day_code, district_code, address_code, label_code FROM ({ENCOD
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label codes of the coded rows turned back into category names."""
     coded, vocab = coded_rows(spark, data_dir)
-    out = encoding.decode(coded, vocab[LABEL], "label_code", "label")
+    out = encoding.decode_with_table(coded.drop(LABEL), vocab, LABEL, "label_code", "label")
     return out.select("report_id", "label_code", "label")
 
 

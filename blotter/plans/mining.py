@@ -22,6 +22,7 @@ from blotter.sources.tables import read_incidents
 MIN_SUPPORT = 0.015
 MIN_RULE_SIZE = 3
 BASKET_COLUMNS = ["hour", "category", "day_of_week", "district", "resolution", "address"]
+ITEMSET_BOUND = patterns.itemset_bound(len(BASKET_COLUMNS), MIN_SUPPORT)
 
 
 def basket_items(qualify: bool = False) -> list[Column]:
@@ -63,7 +64,7 @@ def large_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemset_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-consequent rules from large itemsets with freq, confidence and interest."""
     sets, n = _mined(spark, data_dir)
-    return patterns.association_rules(sets, n, MIN_RULE_SIZE)
+    return patterns.association_rules(sets, n, MIN_RULE_SIZE, max_itemsets=ITEMSET_BOUND)
 
 
 def rule_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,8 @@ def run_itemset_rules(spark: SparkSession, input_dir: str, output_dir: str) -> D
     sets = sets.persist()
     try:
         large = sets.filter(F.col("size") >= mining.MIN_RULE_SIZE).select("items", "freq")
-        rules = mining.patterns.association_rules(sets, n, mining.MIN_RULE_SIZE).persist()
+        rules = mining.patterns.association_rules(sets, n, mining.MIN_RULE_SIZE,
+                                                   max_itemsets=mining.ITEMSET_BOUND).persist()
         write_lines(itemset_lines(large), f"{output_dir}/itemsets")
         lines = rule_lines(rules)
         write_lines(lines.filter(F.col("kind") == "conf"), f"{output_dir}/confidence")
@@ -158,8 +159,7 @@ def encode_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_encode_export(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the vocabularies, the coded table and both text layouts."""
     coded, vocab = feats.coded_rows(spark, input_dir)
-    from blotter.operators.encoding import vocabulary_frame
-    write_table(vocabulary_frame(spark, vocab), f"{output_dir}/vocabulary")
+    write_table(vocab, f"{output_dir}/vocabulary")
     codes = coded.select("report_id", *feats.CODE_COLUMNS, "label_code")
     write_table(codes, f"{output_dir}/coded")
     stored = spark.read.parquet(f"{output_dir}/coded")

@@ -22,14 +22,30 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least one partition per core.
+
+    A Parquet file splits no finer than its row groups, so a small table
+    written as one row group is scanned by a single task and every stage
+    before the first shuffle runs on one core.  Such a scan is spread
+    round-robin; a scan that already has a split per core, as any large
+    table does, is returned unchanged.  Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident history: one row per received version of a report."""
-    return _table(spark, data_dir, "incident_reports")
+    return spread(_table(spark, data_dir, "incident_reports"))
 
 
 def read_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw daily CSV drops, one row per physical line (file_name, line_no, line)."""
-    return _table(spark, data_dir, "report_lines")
+    return spread(_table(spark, data_dir, "report_lines"))
 
 
 def read_districts(spark: SparkSession, data_dir: str) -> DataFrame:

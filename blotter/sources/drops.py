@@ -100,7 +100,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     typed = {"occurred_at": F.col("_ts"), **{c: field(c) for c in DROP_FIELDS[1:7]},
              "x": F.col("_x"), "y": F.col("_y"), "report_id": F.col("_rid")}
     out = stage6.withColumns({k: F.when(good, v) for k, v in typed.items()})
-    return out.drop("_text", "_parts", "_fields", "_skip", "_n_ok", "_ts", "_x", "_y", "_rid")
+    out = out.drop("_text", "_parts", "_fields", "_skip", "_n_ok", "_ts", "_x", "_y", "_rid")
+    # Emit each parsed line through a one-element inline.  A filter on
+    # status is then applied to the parsed row; without this the optimizer
+    # pushes it below the projections and substitutes the parse into the
+    # condition, repeating the quote-aware split once per field reference.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def parse_drop_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -48,15 +48,15 @@ def _input_stamp(data_dir: str) -> tuple:
 
 
 def fitted_once(fit):
-    """Fit a model once per session and input: the fits are seeded, so the
-    scoring, evaluation, round-trip and description jobs that share a model
-    reuse it instead of training it again.  Inputs that are not local
+    """Fit a model (or the tuning grid) once per session and input: the fits
+    are seeded, so the scoring, evaluation, round-trip, description and
+    report jobs that share one reuse it instead of training it again.  Inputs that are not local
     folders are refitted each time."""
     @functools.wraps(fit)
     def wrapper(spark: SparkSession, data_dir: str, *args, **kwargs):
         if not os.path.isdir(data_dir):
             return fit(spark, data_dir, *args, **kwargs)
-        key = (fit.__name__, id(spark), data_dir, args, tuple(sorted(kwargs.items())),
+        key = (fit.__name__, id(spark), data_dir, repr(args), repr(sorted(kwargs.items())),
                _input_stamp(data_dir))
         if key not in _FITTED:
             _FITTED[key] = fit(spark, data_dir, *args, **kwargs)
@@ -106,6 +106,7 @@ def logistic_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(models.score(model, rows)).drop("correct")
 
 
+@fitted_once
 def grid_search(spark: SparkSession, data_dir: str, grid=GRID) -> DataFrame:
     """Holdout error of every grid candidate, with the best one flagged."""
     rows, vocab = prepared(spark, data_dir)

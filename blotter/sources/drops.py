@@ -33,8 +33,9 @@ DROP_SCHEMA = T.StructType([
     T.StructField("report_id", T.LongType(), True),
 ])
 
-# A comma splits fields only when an even number of quotes follows it.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it, in which quoted parts may hold commas.  The
+# quantifiers never backtrack, so a line takes time in proportion to its length.
+_COMMA_AND_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 _TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
 _INTEGER = r"^[+-]?\d+$"
@@ -64,7 +65,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
     stage1 = lines.withColumn("_text", text)
     quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
-    parts = F.when(quotes % 2 == 0, F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES))
+    parts = F.when(quotes % 2 == 0, F.regexp_extract_all(
+        F.concat(F.lit(","), "_text"), F.lit(_COMMA_AND_FIELD), F.lit(1)))
     stage2 = stage1.withColumn("_parts", parts)
     fields = F.transform("_parts", lambda p: _empty_to_null(_unquote(p)))
     stage3 = stage2.withColumn("_fields", fields)

@@ -86,3 +86,11 @@ def test_merge_rerun_is_stable(spark, scratch):
     a = ingest.run_report_merge(spark, d, f"{scratch}/merge").collect()
     b = ingest.run_report_merge(spark, d, f"{scratch}/merge").collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_a_line_of_many_quotes_parses(spark):
+    """A made-up line whose description is 100,000 doubled quotes."""
+    from blotter.sources.drops import classify_lines
+    line = '2025-01-01 10:00:00,THEFT,"' + '""' * 100_000 + ',",Monday,CENTRAL,NONE,A ST,1.5,2.5,7'
+    row = classify_lines(spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")).first()
+    assert (row.status, row.report_id, row.descript) == ("good", 7, '"' * 100_000 + ",")

@@ -9,6 +9,7 @@ keys are interchangeable in the output.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def exact_split(df: DataFrame, ratio: float = 0.7, seed: int = 11, key: Column |
     k = split_key() if key is None else key
     base = df.withColumns({"_h1": hash_word(seed, k, 0), "_h2": hash_word(seed, k, 1), "_k": k})
     n = base.count()
-    target = math.floor(ratio * n)
+    target = math.floor(Fraction(str(ratio)) * n)
     if target <= 0 or target >= n:
         label = "train" if target >= n else "test"
         return base.withColumn(out, F.lit(label)).drop("_h1", "_h2", "_k")

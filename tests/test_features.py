@@ -67,3 +67,11 @@ def test_exact_split_ignores_partitioning(spark):
     a = splits.exact_split(rows, 0.7, 11)
     b = splits.exact_split(rows.repartition(5, "reported_at"), 0.7, 11)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_exact_split_takes_the_exact_floor(spark):
+    from blotter.operators.splits import exact_split
+    from pyspark.sql import functions as F
+    for n, train in ((90, 63), (170, 119), (330, 231)):
+        rows = exact_split(spark.range(n), 0.7, key=F.col("id").cast("string"))
+        assert rows.where("split = 'train'").count() == train

@@ -16,7 +16,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    IndexToString, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,31 @@ def label_indexer(vocab: dict[str, list[str]], label: str) -> StringIndexerModel
                                           handleInvalid="error")
 
 
+def digit_base(arity: int) -> int:
+    """The base in which every code of a feature and its extra code has two digits."""
+    return math.isqrt(arity) + 1
+
+
+def digit_stages(column: str, arity: int) -> list:
+    """Stages that replace the code ``column_idx`` by its two digits.
+
+    Each digit is an unordered category.  Two splits single out any value, and
+    a tree needs about the square root of the feature's arity in bins.
+    """
+    base = digit_base(arity)
+    digits = SQLTransformer(statement=(
+        f"SELECT *, string(int({column}_idx) div {base}) AS {column}_high, "
+        f"string(int({column}_idx) % {base}) AS {column}_low FROM __THIS__"))
+    labels = [str(i) for i in range(base + 1)]
+    return [digits] + [StringIndexerModel.from_labels(labels, inputCol=f"{column}_{d}", outputCol=f"{column}_{d}_idx",
+                                                      handleInvalid="keep") for d in ("high", "low")]
+
+
 def feature_stages(vocab: dict[str, list[str]], features: Sequence[str],
-                   one_hot: bool = False) -> list:
-    """Stages that turn raw feature columns into the ``features`` vector."""
+                   one_hot: bool = False, digits: Sequence[str] = ()) -> list:
+    """Stages that turn raw feature columns into the ``features`` vector.
+
+    Features named in ``digits`` enter it as two digits of their code."""
     idx = [f"{c}_idx" for c in features]
     stages: list = [StringIndexerModel.from_labels(vocab[c], inputCol=c, outputCol=o,
                                                    handleInvalid="keep")
@@ -39,13 +63,19 @@ def feature_stages(vocab: dict[str, list[str]], features: Sequence[str],
         oh = [f"{c}_oh" for c in features]
         stages.append(OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=True))
         idx = oh
+    for column in digits:
+        stages += digit_stages(column, len(vocab[column]))
+        at = idx.index(f"{column}_idx")
+        idx[at:at + 1] = [f"{column}_high_idx", f"{column}_low_idx"]
     stages.append(VectorAssembler(inputCols=idx, outputCol="features"))
     return stages
 
 
-def max_bins(vocab: dict[str, list[str]], features: Sequence[str], floor: int = 32) -> int:
+def max_bins(vocab: dict[str, list[str]], features: Sequence[str], floor: int = 32,
+             digits: Sequence[str] = ()) -> int:
     """Bins a tree needs so every category, the extra code included, can be split off."""
-    return max([floor] + [len(vocab[c]) + 1 for c in features])
+    return max([floor] + [digit_base(len(vocab[c])) + 2 if c in digits else len(vocab[c]) + 1
+                          for c in features])
 
 
 def logistic(reg_param: float = 1.0, intercept: bool = True, max_iter: int = 100,
@@ -56,28 +86,19 @@ def logistic(reg_param: float = 1.0, intercept: bool = True, max_iter: int = 100
                               maxIter=max_iter, tol=tol, standardization=True)
 
 
-def min_node_rows(n_train: int, share: float = 0.01) -> int:
-    """Smallest node a tree may split into: ``share`` of the training rows.
-
-    Without it a depth-30 tree memorises feature combinations seen once
-    and scores below always guessing the largest class; with it the depth
-    limit still applies but leaves hold enough rows to vote.
-    """
-    return max(1, math.ceil(share * n_train))
-
-
-def spread_for_trees(train: DataFrame, n_rows: int, rows_per_partition: int = 1_000_000) -> DataFrame:
-    """Training rows spread over enough partitions for tree learning.
+def tree_partitions(train: DataFrame, n_rows: int, key: str = "report_id",
+                    rows_per_partition: int = 10_000) -> DataFrame:
+    """Training rows in a number of partitions set by their count alone.
 
-    MLlib finds each node's best split in the reduce tasks of a shuffle
-    with as many partitions as the training rows, and every partition
-    ships a dense statistics array per node.  So a small table read as one
-    partition leaves split finding on one core, while very many partitions
-    multiply the arrays.  Use every core, and one partition per
-    ``rows_per_partition`` rows beyond that.
+    MLlib finds each node's best split in as many reduce tasks as the input
+    has partitions, and seeds its bootstrap per partition.  Dealing the rows
+    out by key into a count that does not depend on the cluster gives the
+    same trees everywhere.  Every partition ships a dense statistics array,
+    so the count grows with the square root beyond 64 partitions.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return train.repartition(max(cores, math.ceil(n_rows / rows_per_partition)))
+    parts = math.ceil(n_rows / rows_per_partition)
+    parts = max(8, parts if parts <= 64 else math.ceil(8 * math.sqrt(parts)))
+    return train.repartition(parts, key).sortWithinPartitions(key)
 
 
 def decision_tree(bins: int, impurity: str = "gini", max_depth: int = 30, seed: int = 11,
@@ -98,14 +119,14 @@ def random_forest(bins: int, num_trees: int = 50, impurity: str = "entropy", max
 
 
 def fit(train: DataFrame, vocab: dict[str, list[str]], features: Sequence[str], label: str,
-        learner, one_hot: bool = False) -> PipelineModel:
+        learner, one_hot: bool = False, digits: Sequence[str] = ()) -> PipelineModel:
     """Fit feature coding plus ``learner`` on the training rows.
 
     The label is coded for training only; the fitted pipeline needs
     nothing but the feature columns to score, and names its predictions
     through the label vocabulary it carries.
     """
-    stages = feature_stages(vocab, features, one_hot) + [
+    stages = feature_stages(vocab, features, one_hot, digits) + [
         learner,
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(vocab[label])),
     ]
@@ -159,7 +180,7 @@ def score(model: PipelineModel, df: DataFrame, keep_vectors: bool = False) -> Da
     out = model.transform(df)
     if not keep_vectors:
         drop = [c for c in out.columns if c.endswith("_idx") or c.endswith("_oh")
-                or c in ("features", "rawPrediction")]
+                or c.endswith("_high") or c.endswith("_low") or c in ("features", "rawPrediction")]
         out = out.drop(*drop)
     return out
 

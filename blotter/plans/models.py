@@ -15,12 +15,13 @@ from blotter.plans.features import LABEL, labelled_rows, with_holdout_split
 
 ADDRESS = features.ADDRESS_FEATURES
 CALENDAR = features.CALENDAR_FEATURES
+# Smallest tree node in rows.  Smaller leaves hold too few rows to vote: a deep
+# tree then memorises combinations that it saw once.
+NODE_ROWS = 50
+# The address tree has one bin per address, and the cost of a node grows with
+# the square of the bins, so its nodes are larger.
+ADDRESS_NODE_ROWS = 100
 # Regularisation strengths 1e-5 ... 1e5 (outer) times intercept on, off (inner).
-# Smallest forest node as a share of the training rows.  MLlib's split search
-# on an ordered categorical feature costs (categories)^2 per node, and the
-# address feature has one category per address, so the forest keeps fewer,
-# larger nodes than the single trees (1%); accuracy is unchanged within 0.002.
-FOREST_NODE_SHARE = 0.03
 GRID = [(10.0 ** e, icpt) for e in range(-5, 6) for icpt in (True, False)]
 
 
@@ -138,8 +139,9 @@ def fit_tree(spark: SparkSession, data_dir: str, calendar: bool = True):
     cols = CALENDAR if calendar else ADDRESS
     train = _train(rows)
     n = train.count()
-    learner = models.decision_tree(models.max_bins(vocab, cols), min_instances=models.min_node_rows(n))
-    train = models.spread_for_trees(train, n)
+    learner = models.decision_tree(models.max_bins(vocab, cols),
+                                   min_instances=NODE_ROWS if calendar else ADDRESS_NODE_ROWS)
+    train = models.tree_partitions(train, n)
     return rows, vocab, models.fit(train, vocab, cols, LABEL, learner)
 
 
@@ -157,13 +159,11 @@ def decision_tree_address_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @fitted_once
 def fit_forest(spark: SparkSession, data_dir: str):
-    rows, vocab = prepared(spark, data_dir)
+    rows, vocab = prepared(spark, data_dir, train_vocab=True)
     train = _train(rows)
-    n = train.count()
-    learner = models.random_forest(models.max_bins(vocab, ADDRESS),
-                                   min_instances=models.min_node_rows(n, FOREST_NODE_SHARE))
-    train = models.spread_for_trees(train, n)
-    return rows, vocab, models.fit(train, vocab, ADDRESS, LABEL, learner)
+    learner = models.random_forest(models.max_bins(vocab, ADDRESS, digits=["address"]), min_instances=NODE_ROWS)
+    train = models.tree_partitions(train, train.count())
+    return rows, vocab, models.fit(train, vocab, ADDRESS, LABEL, learner, digits=["address"])
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:

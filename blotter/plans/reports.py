@@ -19,6 +19,7 @@ from blotter.plans import bayes as nb
 from blotter.plans import features as feats
 from blotter.plans import mining
 from blotter.plans import models as M
+from blotter.session import shared_dir
 from blotter.sinks.tables import write_table
 from blotter.sinks.text import write_lines
 from blotter.sources.tables import read_incidents
@@ -49,7 +50,9 @@ def _profile_counts(df: DataFrame) -> DataFrame:
 
 def incident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight frequency reports as (report, line, label, n) rows."""
-    counts = _profile_counts(read_incidents(spark, data_dir))
+    shared_dir(spark)
+    # The reports all read these counts, so the table is scanned and cleaned once.
+    counts = _profile_counts(read_incidents(spark, data_dir)).checkpoint(eager=True)
     by_n = Window.partitionBy("dim").orderBy(F.desc("n"), F.asc_nulls_first("label"))
     simple = (counts.filter(F.col("dim").isin("categories", "districts", "resolutions"))
               .select(F.col("dim").alias("report"), F.row_number().over(by_n).alias("line"),

@@ -4,7 +4,6 @@ null and unseen values take the reserved code, and decoding inverts it."""
 from pyspark.sql import functions as F
 
 from blotter.operators import encoding
-from blotter.sources.tables import spread
 
 
 def _rows(spark):
@@ -34,12 +33,3 @@ def test_decode_inverts_the_codes(spark):
     back = encoding.decode_with_table(coded.drop("label"), vocab, "label", "label_code", "label")
     assert sorted(tuple(r) for r in back.select("id", "label").collect()) == \
         sorted(tuple(r) for r in df.select("id", "label").collect())
-
-
-def test_spread_uses_every_core_and_keeps_rows(spark):
-    one = spark.range(100).coalesce(1)
-    spread_out = spread(one)
-    assert spread_out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide

@@ -24,8 +24,8 @@ MIN_SHARE = 5e-6
 # Character orders tried for an unseen word, longest first.  Order 0 is the word.
 ORDERS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
-# Unseen words whose scores a Python worker remembers.
-REMEMBERED = 200_000
+# Words whose scores a Python worker remembers from text to text.
+REMEMBERED = 1_000_000
 
 letters = re.compile(r"[^\W\d_]+").findall
 
@@ -60,36 +60,47 @@ class LanguageModel:
     """Log frequencies of known words and n-grams, one number per language."""
 
     def __init__(self, langs: list[str], tables: dict[int, dict[str, np.ndarray]]):
-        self.langs, self.tables, self.unseen = langs, tables, {}
+        self.langs, self.tables, self.rows = langs, tables, None
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language and its probability among those learned."""
+        words = letters(text.lower()) if text else []
+        if not words or not self.langs:
+            return UNKNOWN, 0.0
+        if self.rows is None or len(self.rows) > REMEMBERED:
+            self.rows = WordRows(self)
+        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        total = self.rows.scores[at].sum(axis=0)
+        best = int(total.argmax())
+        return self.langs[best], float(1 / np.exp(total - total[best]).sum())
 
     def word_scores(self, word: str) -> np.ndarray:
-        found = self.tables[0].get(word)
-        if found is None:
-            found = self.unseen.get(word)
-        if found is None:
-            if len(self.unseen) >= REMEMBERED:
-                self.unseen.clear()
-            found = self.unseen[word] = self._back_off(word)
-        return found
+        known = self.tables[0].get(word)
+        return self._back_off(word) if known is None else known
 
     def _back_off(self, word: str) -> np.ndarray:
         for order in ORDERS:
             known = self.tables[order]
             scores = [known[g] for g in character_grams(word, order) if g in known]
             if scores:
-                return np.mean(scores, axis=0)
+                return sum(scores) / len(scores)
         return np.zeros(len(self.langs))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability among those learned."""
-        words = letters(text.lower()) if text else []
-        if not words or not self.langs:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.langs))
-        for word, n in Counter(words).items():
-            total += n * self.word_scores(word)
-        best = int(total.argmax())
-        return self.langs[best], float(1 / np.exp(total - total[best]).sum())
+
+class WordRows(dict):
+    """The row of ``scores`` that holds each word met so far."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__()
+        self.model, self.scores = model, np.zeros((1024, len(model.langs)))
+
+    def __missing__(self, word: str) -> int:
+        row = len(self)
+        if row == len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
+        self.scores[row] = self.model.word_scores(word)
+        self[word] = row
+        return row
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",

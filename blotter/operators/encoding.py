@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
+from blotter.session import shared_dir
 
 
 def vocabulary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,15 +28,26 @@ def vocabulary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Codes number each feature's values from 0 in ascending code-point
     order (Spark compares strings by their UTF-8 bytes).  One scan: the
-    columns are unpivoted into (feature, value) pairs, de-duplicated with a
-    map-side combine, then ranked within each feature.
+    columns are unpivoted into (feature, value) pairs and de-duplicated with a
+    map-side combine.  The pairs are then dealt out in ranges, and a value's
+    code is its place in its range plus the values of the ranges before, so no
+    task sees all values of a feature.  The ranges are kept in the shared
+    checkpoint folder: drawn again, they could fall differently.
     """
+    shared_dir(df.sparkSession)
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
         for c in columns])))
-    distinct = pairs.filter(F.col("value").isNotNull()).distinct()
-    code = F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1
-    return distinct.withColumn("code", code.cast("int"))
+    placed = (pairs.filter(F.col("value").isNotNull()).distinct()
+              .repartitionByRange("feature", "value").sortWithinPartitions("feature", "value")
+              .withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+              .checkpoint(eager=True))
+    before = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (placed.groupBy("feature", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    # One row per feature and partition.
+    return placed.join(F.broadcast(ranges), ["feature", "_part"]).select(
+        "feature", "value", (F.col("_at") - F.col("_first") + F.col("_before")).cast("int").alias("code"))
 
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

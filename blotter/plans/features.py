@@ -16,7 +16,6 @@ from blotter.functions.text import normalize
 from blotter.operators import encoding, features, splits
 from blotter.plans.sql import hour2 as sql_hour2
 from blotter.plans.sql import norm
-from blotter.session import shared_dir
 from blotter.sources.encoded import parse_encoded_lines
 from blotter.sources.tables import read_incidents
 
@@ -109,7 +108,6 @@ def coded_rows(spark: SparkSession, data_dir: str):
     checkpointed in the shared folder so every join reads one fixed copy).
     """
     rows = labelled_rows(spark, data_dir)
-    shared_dir(spark)
     vocab = encoding.vocabulary_table(rows, FEATURE_COLUMNS + [LABEL]).checkpoint(eager=True)
     coded = encoding.encode_with_table(rows, vocab, FEATURE_COLUMNS + [LABEL],
                                        CODE_COLUMNS + ["label_code"])
@@ -258,9 +256,9 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address features coded with vocabularies fitted on the train rows of
     the 60/40 split; the label vocabulary covers all labelled rows."""
     rows = with_holdout_split(labelled_rows(spark, data_dir))
-    vocab = encoding.fit_vocabulary(rows.filter(F.col("split") == "train"), FEATURE_COLUMNS)
-    vocab.update(encoding.fit_vocabulary(rows, [LABEL]))
-    coded = encoding.encode(rows, vocab, FEATURE_COLUMNS + [LABEL], CODE_COLUMNS + ["label_code"])
+    vocab = encoding.vocabulary_table(rows.filter(F.col("split") == "train"), FEATURE_COLUMNS).unionByName(
+        encoding.vocabulary_table(rows, [LABEL]))
+    coded = encoding.encode_with_table(rows, vocab, FEATURE_COLUMNS + [LABEL], CODE_COLUMNS + ["label_code"])
     return coded.select("report_id", "split", *CODE_COLUMNS, "label_code")
 
 

@@ -33,3 +33,16 @@ def test_decode_inverts_the_codes(spark):
     back = encoding.decode_with_table(coded.drop("label"), vocab, "label", "label_code", "label")
     assert sorted(tuple(r) for r in back.select("id", "label").collect()) == \
         sorted(tuple(r) for r in df.select("id", "label").collect())
+
+
+def test_codes_number_values_in_order_across_partitions(spark):
+    df = spark.range(5000).select((F.col("id") % 1999).cast("string").alias("f"), (F.col("id") % 3).alias("g"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = encoding.vocabulary_table(df, ["f", "g"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    values = sorted(str(i) for i in range(1999))
+    assert sorted(map(tuple, rows)) == sorted(
+        [("f", v, i) for i, v in enumerate(values)] + [("g", str(i), i) for i in range(3)])

@@ -17,6 +17,7 @@ from blotter.functions.text import normalize
 from blotter.operators import patterns
 from blotter.plans.sql import hour2 as sql_hour2
 from blotter.plans.sql import norm
+from blotter.session import shared_dir
 from blotter.sources.tables import read_incidents
 
 MIN_SUPPORT = 0.015
@@ -108,28 +109,25 @@ def mining_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.select(F.inline(measures))
 
 
-# Sample size for the approximate miner: Hoeffding's bound for support
-# error eps at failure probability delta per itemset.
-APPROX_EPS = 0.0009
-APPROX_DELTA = 1e-6
+def sample_size(error: float, failure: float) -> int:
+    """Baskets that estimate a support within ``error``, except with
+    probability ``failure`` (Hoeffding's bound)."""
+    return math.ceil(math.log(2 / failure) / (2 * error * error))
 
 
-def approx_sample_size(eps: float = APPROX_EPS, delta: float = APPROX_DELTA) -> int:
-    return math.ceil(math.log(2 / delta) / (2 * eps * eps))
+def approx_frequent_itemsets(spark: SparkSession, data_dir: str, error: float = 0.0009, failure: float = 1e-6,
+                             seed: int = 11) -> DataFrame:
+    """Frequent itemsets estimated from a random share of the baskets.
 
-
-def approx_frequent_itemsets(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
-    """Frequent itemsets estimated from a Bernoulli sample of the baskets.
-
-    The sample is sized so that each support estimate is within 0.0009 of
-    the truth with probability 1 - 1e-6; tables smaller than the sample
-    size are mined whole, which gives exact supports.
+    The share is set so that each support estimate is within ``error`` of the
+    truth, except with probability ``failure``.  An itemset is reported when its
+    estimate reaches the support threshold.  The share is a fifth larger than
+    the bound asks, as the size of the sample varies, and is never above 1.
     """
+    shared_dir(spark)
     incidents = read_incidents(spark, data_dir)
-    n = incidents.count()
-    m = approx_sample_size()
-    sample = incidents if n <= m else incidents.sample(fraction=min(1.0, 1.2 * m / n), seed=seed)
-    b = incident_baskets(sample)
+    share = min(1.0, 1.2 * sample_size(error, failure) / max(incidents.count(), 1))
+    b = incident_baskets(incidents.sample(fraction=share, seed=seed)).checkpoint(eager=True)
     k = b.count()
     sets = patterns.frequent_itemsets(b, MIN_SUPPORT, n=k, max_items=len(BASKET_COLUMNS))
     return sets.select("items", (F.col("freq") / F.lit(float(max(k, 1)))).alias("support"))

@@ -62,13 +62,17 @@ def test_subsets_of_frequent_are_frequent(spark):
                 assert by_items[sub] >= freq
 
 
-def test_approx_itemsets_within_bounds(spark):
+@pytest.mark.parametrize("error,failure", [(0.0009, 1e-6), (0.02, 0.001)])
+def test_approx_itemsets_within_bounds(spark, error, failure):
     d = sf_dir("sf0.01")
-    exact = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(spark, d).collect()}
-    n = spark.read.parquet(f"{d}/incident_reports.parquet").count()
-    approx = {tuple(r["items"]): r["support"] for r in mining.approx_frequent_itemsets(spark, d).collect()}
-    for items, freq in exact.items():
-        if freq / n >= 0.016:
-            assert items in approx
-    for items, s in approx.items():
-        assert abs(s - exact.get(items, 0) / n) <= 0.001 or items in exact
+    baskets = [frozenset(r["items"]) for r in mining.baskets(spark, d).select("items").collect()]
+    n = len(baskets)
+    got = {frozenset(r["items"]): r["support"]
+           for r in mining.approx_frequent_itemsets(spark, d, error, failure).collect()}
+    true = {items: sum(items <= b for b in baskets) / n for items in got}
+    assert all(abs(got[items] - true[items]) <= error for items in got)
+    assert all(support >= mining.MIN_SUPPORT - error for support in true.values())
+    for r in mining.frequent_itemsets(spark, d).collect():
+        assert r["freq"] / n < mining.MIN_SUPPORT + error or frozenset(r["items"]) in got
+    # The loose bound is met by part of the baskets, so its estimates are not exact.
+    assert (mining.sample_size(error, failure) < n / 1.2) == (got != true)

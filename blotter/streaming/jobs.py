@@ -86,28 +86,41 @@ def read_category_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_by_key(read_changelog(spark, output_dir), ["category"])
 
 
-def start_hourly_windows(stream: DataFrame, output_dir: str, checkpoint: str,
+# An occurrence time after all others, which closes every window before it.
+END_OF_STREAM = "9999-01-01"
+
+
+def write_end_marks(spark: SparkSession, folder: str, marks: int) -> None:
+    """Add ``marks`` end marks to a folder that ``start_hourly_windows`` watches.
+
+    The folder needs a file before the stream starts; no marks at all will do."""
+    (spark.range(marks).select(F.lit(END_OF_STREAM).cast("timestamp_ntz").alias("occurred_at"))
+     .write.mode("append").parquet(folder))
+
+
+def start_hourly_windows(stream: DataFrame, output_dir: str, checkpoint: str, ends_dir: str,
                          lateness: str = "24 hours", available_now: bool = True) -> StreamingQuery:
     """Rows per (one-hour window of occurrence, normalised district).
 
-    The watermark trails the largest occurrence time seen by ``lateness``;
-    a window's state is dropped once the watermark passes its end, and rows
-    arriving later than that are not counted.  Each batch writes the
-    windows it changed, so a window's last written count is final once it
-    has closed.
+    The watermark trails the largest occurrence time seen by ``lateness``.  A
+    window is written once, when the watermark passes its end; rows arriving
+    later than that are not counted.  The last windows of a stream that has
+    ended stay open until an end mark arrives in ``ends_dir``.
     """
-    events = (stream.filter(F.col("occurred_at").isNotNull())
+    ends = (stream.sparkSession.readStream.schema("occurred_at timestamp_ntz").parquet(ends_dir)
+            .select("occurred_at", F.lit(None).cast("string").alias("district")))
+    events = (stream.select("occurred_at", "district").unionByName(ends).filter(F.col("occurred_at").isNotNull())
               .withColumn("event_time", F.col("occurred_at").cast("timestamp"))
               .withWatermark("event_time", lateness))
     counts = (events.groupBy(F.window("event_time", "1 hour").alias("w"),
                              normalize("district").alias("district"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "district", "n"))
-    return _start(counts, batch_writer(output_dir), checkpoint, available_now, update=True)
+    return _start(counts, batch_writer(output_dir), checkpoint, available_now)
 
 
 def read_hourly_windows(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_by_key(read_changelog(spark, output_dir), ["window_start", "district"])
+    return read_changelog(spark, output_dir).drop("batch")
 
 
 def start_dedup(stream: DataFrame, output_dir: str, checkpoint: str,

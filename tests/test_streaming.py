@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.text import normalize
 from blotter.plans import streams
 from blotter.session import scratch_path
 from blotter.sources.drops import parse_drop_lines
@@ -46,7 +47,21 @@ def test_report_streams_go_on_after_a_stop(spark, start, read, want):
 
 def test_hourly_windows_of_a_stored_table(spark):
     folder = sf_dir("sf0.001")
-    rows = streams.streaming_hourly_windows(spark, folder)
-    total = spark.read.parquet(f"{folder}/incident_reports.parquet").where("occurred_at is not null").count()
-    assert rows.agg(F.sum("n")).first()[0] == total
-    assert rows.groupBy("window_start", "district").count().where("count > 1").count() == 0
+    table = spark.read.parquet(f"{folder}/incident_reports.parquet").where("occurred_at is not null")
+    want = table.groupBy(F.date_trunc("hour", "occurred_at").cast("timestamp_ntz").alias("window_start"),
+                         normalize("district").alias("district")).agg(F.count("*").alias("n"))
+    # The table is one file, so no row is late, and each window is written once.
+    assert counted(streams.streaming_hourly_windows(spark, folder)) == counted(want)
+
+
+def test_windows_wait_for_the_watermark(spark):
+    rows = spark.sql("""select timestamp_ntz'2024-03-01 10:15:00' as occurred_at, 'north' as district
+                        union all select timestamp_ntz'2024-03-03 09:00:00', 'north'""")
+    landing, out, progress, ends = (scratch_path(spark, p) for p in ("landing", "out", "progress", "ends"))
+    rows.write.parquet(landing)
+    found = []
+    for marks in (0, 1):
+        jobs.write_end_marks(spark, ends, marks)
+        jobs.start_hourly_windows(jobs.report_stream(spark, landing, rows.schema), out, progress, ends).awaitTermination()
+        found.append(jobs.read_hourly_windows(spark, out).count())
+    assert found == [1, 2]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from blotter.plans import history, trends
+from blotter.plans import history, places, trends
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = [
@@ -12,6 +12,10 @@ CASES = [
     (trends.daily_counts, trends.DAILY_COUNTS_SQL, True),
     (trends.monthly_category_trend, trends.MONTHLY_CATEGORY_TREND_SQL, False),
     (trends.reporting_delay_profile, trends.REPORTING_DELAY_PROFILE_SQL, False),
+    (trends.weekly_seasonality, trends.WEEKLY_SEASONALITY_SQL, False),
+    (trends.daily_surges, trends.DAILY_SURGES_SQL, False),
+    (places.category_by_station_distance, places.CATEGORY_BY_STATION_DISTANCE_SQL, False),
+    (places.incident_hot_spots, places.INCIDENT_HOT_SPOTS_SQL, False),
     (history.exact_duplicate_rows, history.EXACT_DUPLICATE_ROWS_SQL, False),
     (history.validate_reports, history.VALIDATE_REPORTS_SQL, False),
 ]

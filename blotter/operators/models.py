@@ -175,6 +175,12 @@ def grid_errors(prep: PipelineModel, learned: Sequence, test: DataFrame,
     return [float(errors[f"e{i}"]) for i in range(len(learned))]
 
 
+def tree_parts(model: PipelineModel) -> tuple:
+    """The columns that a fitted tree or forest splits on, and the model itself."""
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    return assembler.getInputCols(), next(s for s in model.stages if hasattr(s, "toDebugString"))
+
+
 def score(model: PipelineModel, df: DataFrame, keep_vectors: bool = False) -> DataFrame:
     """Apply a fitted pipeline; adds ``prediction`` (code) and ``predicted_label``."""
     out = model.transform(df)

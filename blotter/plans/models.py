@@ -4,8 +4,6 @@ a random forest, each trained on the 60/40 seeded split of labelled rows."""
 from __future__ import annotations
 
 import functools
-import glob
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,26 +40,28 @@ def prepared(spark: SparkSession, data_dir: str, calendar: bool = False, train_v
 _FITTED: dict = {}
 
 
-def _input_stamp(data_dir: str) -> tuple:
-    """Names, sizes and modification times of the files below ``data_dir``."""
-    files = sorted(glob.glob(os.path.join(data_dir, "**"), recursive=True))
-    return tuple((f, os.path.getsize(f), os.path.getmtime(f)) for f in files if os.path.isfile(f))
+def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """How many files hold the incidents, and a checksum of their names, sizes
+    and times.  Spark lists them, so any storage it reads will do."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{data_dir}/incident_reports.parquet").select("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 
 def fitted_once(fit):
-    """Fit a model (or the tuning grid) once per session and input: the fits
-    are seeded, so the scoring, evaluation, round-trip, description and
-    report jobs that share one reuse it instead of training it again.  Inputs that are not local
-    folders are refitted each time."""
+    """Fit a model (or the tuning grid) once per session and input.
+
+    The fits are seeded, so the scoring, evaluation, round-trip, description and
+    report jobs that share one reuse it instead of training it again.  Only the
+    last result of each fit is held."""
     @functools.wraps(fit)
     def wrapper(spark: SparkSession, data_dir: str, *args, **kwargs):
-        if not os.path.isdir(data_dir):
-            return fit(spark, data_dir, *args, **kwargs)
-        key = (fit.__name__, id(spark), data_dir, repr(args), repr(sorted(kwargs.items())),
-               _input_stamp(data_dir))
-        if key not in _FITTED:
-            _FITTED[key] = fit(spark, data_dir, *args, **kwargs)
-        return _FITTED[key]
+        slot = fit.__name__, repr(args), repr(sorted(kwargs.items()))
+        source = data_dir, _input_stamp(spark, data_dir)
+        held = _FITTED.get(slot)
+        if held is None or held[0] is not spark or held[1] != source:
+            held = _FITTED[slot] = spark, source, fit(spark, data_dir, *args, **kwargs)
+        return held[2]
     return wrapper
 
 

@@ -19,6 +19,7 @@ from blotter.plans import bayes as nb
 from blotter.plans import features as feats
 from blotter.plans import mining
 from blotter.plans import models as M
+from blotter.plans.sql import norm
 from blotter.session import shared_dir
 from blotter.sinks.tables import write_table
 from blotter.sinks.text import write_lines
@@ -83,6 +84,30 @@ def incident_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_profile(spark, data_dir)
 
 
+def _ranked_sql(report: str, column: str) -> str:
+    return f"""SELECT '{report}' AS report, row_number() OVER (ORDER BY count(*) DESC, {norm(column)} NULLS FIRST) AS line,
+       {norm(column)} AS label, count(*) AS n FROM incident_reports GROUP BY {norm(column)}"""
+
+
+def _hours_sql(width: int) -> str:
+    return f"""SELECT 'hours_{width}', row_number() OVER (ORDER BY k), (k * {width}) || '~' || ((k + 1) * {width}), count(*)
+FROM (SELECT hour(occurred_at) // {width} AS k FROM incident_reports WHERE occurred_at IS NOT NULL) GROUP BY k"""
+
+
+INCIDENT_PROFILE_SQL = f"""
+{_ranked_sql("categories", "category")}
+UNION ALL {_ranked_sql("districts", "district")}
+UNION ALL {_ranked_sql("resolutions", "resolution")}
+UNION ALL SELECT 'days', w.line, w.label, count(r.day) FROM (SELECT unnest({WEEKDAYS}) AS label, unnest(range(1, 8)) AS line) w
+  LEFT JOIN (SELECT {norm("day_of_week")} AS day FROM incident_reports) r ON r.day = w.label GROUP BY ALL
+UNION ALL SELECT * FROM (SELECT 'addresses', row_number() OVER (ORDER BY n DESC, a NULLS FIRST, x NULLS FIRST, y NULLS FIRST) AS line,
+  a, n FROM (SELECT {norm("address")} AS a, x, y, count(*) AS n FROM incident_reports GROUP BY ALL)) WHERE line <= {TOP_ADDRESSES}
+UNION ALL {_hours_sql(1)}
+UNION ALL {_hours_sql(2)}
+UNION ALL {_hours_sql(3)}
+"""
+
+
 def frequency_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency reports as 'label: n' lines."""
     rows = incident_profile(spark, data_dir)
@@ -99,7 +124,7 @@ def run_incident_profile(spark: SparkSession, input_dir: str, output_dir: str) -
                         order_by=["line"])
     finally:
         rows.unpersist()
-    return frequency_report_text(spark, input_dir)
+    return rows
 
 
 def itemset_lines(large: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    """Write ``df`` as Parquet; each write replaces the folder atomically
-    per job commit, so a failed and retried job leaves no partial output."""
+    """Write ``df`` as Parquet in place of what ``path`` holds.
+
+    Spark removes the old files first, so a reader finds no table until the
+    write is done; a write that was stopped has to be run again."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -3,7 +3,11 @@
 Links are contracted towards the smallest node of each component by
 alternating two star steps.  Every round is one aggregation and one join per
 step, and its result is checkpointed in the shared folder, so neither the
-links nor the components ever gather in one process."""
+links nor the components ever gather in one process.
+
+A hub, which is a node with more than one in ``HUBS`` of all links, would send
+them all to one task of a join.  There are few hubs in any table, so their
+lowest neighbours are broadcast instead and the links stay where they are."""
 
 from __future__ import annotations
 
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 
 from blotter.session import shared_dir
 
+# Every link has two ends, so there are at most twice as many hubs.
+HUBS = 1000
+
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest position reachable from each of ``size`` positions over
@@ -29,10 +36,15 @@ def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             root = up
 
 
-def _to_lowest(grouped: DataFrame, keep_centre: bool) -> DataFrame:
-    """Point the neighbours of each node at the node's lowest neighbour."""
-    lowest = grouped.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    joined = grouped.join(lowest, "u")
+def _to_lowest(grouped: DataFrame, keep_centre: bool, most: float) -> DataFrame:
+    """Point the neighbours of each node at the node's lowest neighbour.
+
+    Nodes with more than ``most`` neighbours are hubs."""
+    lowest = grouped.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
+    hubs = lowest.where(F.col("n") > most).select("u", F.col("m").alias("hub_m"))
+    marked = grouped.join(F.broadcast(hubs), "u", "left")
+    joined = marked.where("hub_m is null").select("u", "v").join(lowest.select("u", "m"), "u").union(
+        marked.where("hub_m is not null").select("u", "v", "hub_m"))
     if not keep_centre:
         return joined.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return joined.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
@@ -56,8 +68,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                           .where("a is not null and b is not null"))
     while mark[0]:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        wide = _to_lowest(both, keep_centre=False).where("u > v").distinct()
-        edges, new = settled(_to_lowest(wide, keep_centre=True))
+        most = mark[0] / HUBS
+        wide = _to_lowest(both, keep_centre=False, most=most).where("u > v").distinct()
+        edges, new = settled(_to_lowest(wide, keep_centre=True, most=most))
         if new == mark:
             break
         mark = new

@@ -65,7 +65,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability among those learned."""
         words = letters(text.lower()) if text else []
-        if not words or not self.langs:
+        # The pattern also takes signs such as a raised two, which aren't letters.
+        if not self.langs or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         if self.rows is None or len(self.rows) > REMEMBERED:
             self.rows = WordRows(self)

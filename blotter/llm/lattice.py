@@ -137,7 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     reachable and ``kept`` marks that vector.  A row with a null id or label,
     or a vector that is null, empty, zero or holds a null or non-finite number,
     is linked with nothing and stays its own component.  Vectors of different
-    length are never linked.  Rows that repeat an id share their links."""
+    length are never linked.  Rows that repeat an id are vectors of their own."""
     shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).alias("embedding"))
@@ -149,8 +149,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         "name": F.when(usable, F.xxhash64("label", "embedding")).otherwise(F.xxhash64("id")),
         "name2": F.when(usable, F.xxhash64(F.lit(1), "label", "embedding"))})
     distinct = (rows.where("name2 is not null").groupBy("name", "name2")
-                .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("label").alias("label"),
+                .agg(F.min("id").alias("lowest"), F.count("*").alias("copies"), F.first("label").alias("label"),
                      F.first("embedding").alias("embedding"))
+                .withColumn("rep", F.monotonically_increasing_id())
                 .withColumn("cells", _cells_column(F.col("embedding"), tables, probes, scale))
                 .checkpoint(eager=True))
     entries = (distinct.select("rep", "label", F.size("embedding").alias("length"), F.explode("cells").alias("cell"))
@@ -160,11 +161,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     found = (by_unit(units.join(distinct.select("rep", "copies", "embedding", "cells"), "rep"))
              .mapInPandas(_counted(min_cosine, tables), "rep long, links long, root long").checkpoint(eager=True))
     groups = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
-    classes = (distinct.select("name", "name2", "rep", "copies")
+    members = (distinct.select("name", "name2", "rep", "copies", "lowest")
                .join(found.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left")
                .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-               .select("name", "name2", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
-                       F.coalesce("component", "rep").alias("component")))
+               .select("name", "name2", "lowest", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+                       F.coalesce("component", "rep").alias("group")))
+    smallest = members.groupBy("group").agg(F.min("lowest").alias("component"))
+    classes = members.join(smallest, "group").select("name", "name2", "links", "component")
     return (rows.select("id", "name", "name2").join(classes, ["name", "name2"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "id").alias("component_id"),

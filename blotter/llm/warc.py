@@ -196,19 +196,18 @@ def archive_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     Of rows with equal payloads, that with the smallest id is a ``response``
     and the others are ``revisit`` records that refer to it and carry no
     payload.  A null payload is an empty one.  A row with a null id is always
-    a response.  Record ids are the row ids as text."""
+    a response, and so is every row that repeats a response's id and payload.
+    Record ids are the row ids as text."""
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("target_uri"), payload.alias("payload"))
-    # Only ids and digests are grouped; payloads move once, dealt by id.
-    keys = rows.where("id is not null").select("id", digest_column(F.col("payload")).alias("payload_digest"),
-                                               F.length("payload").cast("long").alias("payload_length"))
-    keys = keys.checkpoint(eager=True)
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("target_uri"), payload.alias("payload"),
+                        digest_column(payload).alias("payload_digest"))
+    # Only ids and digests are grouped; payloads move once, dealt by id and digest.
+    keys = rows.where("id is not null").select("id", "payload_digest").checkpoint(eager=True)
     first = keys.groupBy("payload_digest").agg(F.min("id").alias("first"))
     roles = keys.join(first, "payload_digest").distinct()
     again = F.col("first") < F.col("id")
-    return rows.join(roles, "id", "left").select(
+    return rows.join(roles, ["id", "payload_digest"], "left").select(
         F.col("id").cast("string").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
-        "target_uri", F.coalesce("payload_digest", digest_column(F.col("payload"))).alias("payload_digest"),
-        F.coalesce("payload_length", F.length("payload").cast("long")).alias("payload_length"),
+        "target_uri", "payload_digest", F.length("payload").cast("long").alias("payload_length"),
         F.when(again, F.col("first").cast("string")).alias("refers_to"),
         F.when(~F.coalesce(again, F.lit(False)), F.col("payload")).alias("payload"))

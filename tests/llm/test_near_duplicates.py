@@ -111,6 +111,7 @@ def test_nearest_lattice_point():
 
 @pytest.mark.parametrize("chunk", [1024, 7])
 def test_vectors_equal_brute_force(spark, monkeypatch, chunk):
+    """Also with vectors of several lengths and vectors that can't be compared."""
     monkeypatch.setattr(lattice, "CHUNK", chunk)
     rng = np.random.default_rng(8)
     base = rng.standard_normal((12, 64))
@@ -135,3 +136,12 @@ def test_vectors_equal_brute_force(spark, monkeypatch, chunk):
     for i, (vec, _, _) in enumerate(good):
         want[vec] = (sum(i in p for p in near), good[root[i]][0], root[i] == i)
     assert len(near) > 100 and got == want
+
+
+def test_vectors_with_a_repeated_id(spark):
+    """Different vectors under one id are not taken for one another."""
+    up, side = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(5, up), (5, side), (7, side), (3, up), (3, up), (None, up)]
+    frame = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in lattice.near_duplicate_vectors(frame).collect())
+    assert got == [(0, 0, None, True), (3, 2, 3, True), (3, 2, 3, True), (5, 1, 5, True), (5, 2, 3, False), (7, 1, 5, False)]

@@ -40,7 +40,7 @@ def test_language_of_odd_texts(spark):
         [("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "fr"), ("chat", None)], "text string, lang string"))
     assert model.langs == ["de", "en"]
     assert model.predict("The dog")[0] == "en" and model.predict("hunde")[0] == "de"
-    assert model.predict(None) == model.predict(" 12 _!") == ("und", 0.0)
+    assert model.predict(None) == model.predict(" 12 _!") == model.predict("5² ½") == ("und", 0.0)
     assert model.predict("漢字") == ("de", 0.5)
     empty = language.fit(spark.createDataFrame([], "text string, lang string"))
     assert empty.predict("word") == ("und", 0.0)
@@ -213,6 +213,15 @@ def test_archive_round_trip_and_pushdown(spark):
     assert headers.where("payload is not null").count() == 0 and headers.count() == 7
 
 
+def test_archive_of_repeated_and_missing_ids(spark):
+    """One record per row, whatever the ids."""
+    pages = [(1, "a", "x"), (1, "a", "x"), (1, "b", "y"), (2, "c", "y"), (2, "c", "x"), (None, "d", "x"), (None, "e", None)]
+    got = warc.archive_records(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r.record_id or "", r.target_uri, r.record_type, r.refers_to) for r in got) == [
+        ("", "d", "response", None), ("", "e", "response", None), ("1", "a", "response", None),
+        ("1", "a", "response", None), ("1", "b", "response", None), ("2", "c", "revisit", "1"), ("2", "c", "revisit", "1")]
+
+
 def test_unwanted_payloads_are_not_decoded():
     row = dict(record_id="1", record_type="response", target_uri="u", payload_digest="d", payload_length=3,
                refers_to=None, payload=b"abc")

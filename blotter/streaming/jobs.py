@@ -106,16 +106,20 @@ def start_hourly_windows(stream: DataFrame, output_dir: str, checkpoint: str, en
     window is written once, when the watermark passes its end; rows arriving
     later than that are not counted.  The last windows of a stream that has
     ended stay open until an end mark arrives in ``ends_dir``.
+
+    A watermark needs an instant, so the clock times are read as UTC.  The
+    session's time zone, where an hour can be missing or repeated, plays no part.
     """
     ends = (stream.sparkSession.readStream.schema("occurred_at timestamp_ntz").parquet(ends_dir)
             .select("occurred_at", F.lit(None).cast("string").alias("district")))
     events = (stream.select("occurred_at", "district").unionByName(ends).filter(F.col("occurred_at").isNotNull())
-              .withColumn("event_time", F.col("occurred_at").cast("timestamp"))
+              .withColumn("event_time", F.concat(F.col("occurred_at").cast("string"), F.lit("Z")).cast("timestamp"))
               .withWatermark("event_time", lateness))
     counts = (events.groupBy(F.window("event_time", "1 hour").alias("w"),
                              normalize("district").alias("district"))
               .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "district", "n"))
+              .select(F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(w.start))")
+                      .alias("window_start"), "district", "n"))
     return _start(counts, batch_writer(output_dir), checkpoint, available_now)
 
 

@@ -62,3 +62,40 @@ def test_unseen_feature_value_is_scored(spark):
                        models.decision_tree(models.max_bins(vocab, ["colour", "shape"])))
     new = spark.createDataFrame([("purple", "s99")], "colour string, shape string")
     assert models.score(model, new).first()["predicted_label"] in {"A", "B", "C", "D"}
+
+
+def test_address_tree_law(spark):
+    out = M.decision_tree_address_job(spark, sf_dir("sf0.01")).persist()
+    assert out.filter("split = 'train' AND (prediction IS NOT NULL OR correct IS NOT NULL)").count() == 0
+    right = out.filter("split = 'test'").select(F.avg(F.col("correct").cast("double"))).first()[0]
+    assert right >= _majority_share(out) - 0.02
+    out.unpersist()
+
+
+def test_regression_gives_the_probability_of_its_choice(spark):
+    folder = sf_dir("sf0.001")
+    job = M.logistic_train_score_job(spark, folder)
+    labels = {r["label"] for r in job.where("split = 'train'").select("label").distinct().collect()}
+    found = M.logistic_regression(spark, folder).collect()
+    assert len(found) == job.where("split = 'test'").count() > 0
+    assert all(r["prediction"] in labels and 1 / len(labels) <= r["p_pred"] <= 1 for r in found)
+
+
+def test_one_hot_regression_ignores_the_order_of_values(spark):
+    """Other names give the values other codes, but not other predictions."""
+    rows = _rule_rows(spark)
+    renamed = rows.replace({"red": "x", "blue": "w", "green": "a", "s0": "z", "s3": "b"}, subset=["colour", "shape"])
+    found = []
+    for df in (rows, renamed):
+        vocab = encoding.fit_vocabulary(df, ["colour", "shape", "label"])
+        model = models.fit(df, vocab, ["colour", "shape"], "label", models.logistic(1.0, True), True)
+        found.append({tuple(r) for r in models.score(model, df).select("label", "predicted_label").collect()})
+    assert found[0] == found[1] == {(label, label) for label in "ABCD"}
+
+
+def test_one_hot_job_scores_the_test_rows(spark):
+    folder = sf_dir("sf0.001")
+    out = M.logistic_one_hot(spark, folder)
+    assert out.columns == ["report_id", "split", "label", "prediction"]
+    assert out.count() == M.logistic_train_score_job(spark, folder).count()
+    assert out.where("(split = 'test') != (prediction is not null)").count() == 0

@@ -65,3 +65,22 @@ def test_windows_wait_for_the_watermark(spark):
         jobs.start_hourly_windows(jobs.report_stream(spark, landing, rows.schema), out, progress, ends).awaitTermination()
         found.append(jobs.read_hourly_windows(spark, out).count())
     assert found == [1, 2]
+
+
+def test_windows_keep_clock_times_in_any_time_zone(spark):
+    """In Berlin, the hour after two was skipped on this day."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        rows = spark.sql("""select timestamp_ntz'2024-03-31 02:30:00' as occurred_at, 'north' as district
+                            union all select timestamp_ntz'2024-03-31 03:30:00', 'north'""")
+        landing, out, progress, ends = (scratch_path(spark, p) for p in ("landing", "out", "progress", "ends"))
+        rows.write.parquet(landing)
+        for marks in (0, 1):
+            jobs.write_end_marks(spark, ends, marks)
+            stream = jobs.report_stream(spark, landing, rows.schema)
+            jobs.start_hourly_windows(stream, out, progress, ends).awaitTermination()
+        found = jobs.read_hourly_windows(spark, out).select(F.col("window_start").cast("string"), "n").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, found)) == [("2024-03-31 02:00:00", 1), ("2024-03-31 03:00:00", 1)]

@@ -39,12 +39,15 @@ def streaming_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per district and hour of occurrence.
 
-    Once the stream has caught up, an end mark closes the windows still open."""
+    All stored files are one micro-batch: their modification times need not
+    follow the stored order, and a later file read first would make the rows of
+    earlier ones late.  Once the stream has caught up, an end mark closes the
+    windows still open."""
     out, progress, ends = (scratch_path(spark, f"windows-{part}") for part in ("out", "progress", "ends"))
     schema = read_incidents(spark, data_dir).schema
     for marks in (0, 1):
         jobs.write_end_marks(spark, ends, marks)
-        stream = jobs.report_stream(spark, f"{data_dir}/incident_report[s].parquet", schema)
+        stream = jobs.report_stream(spark, f"{data_dir}/incident_report[s].parquet", schema, files_per_batch=None)
         jobs.start_hourly_windows(stream, out, progress, ends).awaitTermination()
     return jobs.read_hourly_windows(spark, out)
 

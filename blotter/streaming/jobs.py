@@ -69,10 +69,14 @@ def read_drop_ingest(spark: SparkSession, output_dir: str) -> tuple[DataFrame, D
 
 
 def report_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Incident rows arriving as Parquet files in arrival order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+                  files_per_batch: int | None = 1) -> DataFrame:
+    """Incident rows arriving as Parquet files in arrival order.
+
+    Without ``files_per_batch``, a micro-batch takes all files there are."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def start_category_counts(stream: DataFrame, output_dir: str, checkpoint: str,

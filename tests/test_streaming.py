@@ -1,5 +1,7 @@
 """Streams that stop and go on from their saved progress."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,18 @@ def test_hourly_windows_of_a_stored_table(spark):
     assert counted(streams.streaming_hourly_windows(spark, folder)) == counted(want)
 
 
+def test_hourly_windows_of_files_finished_out_of_order(spark, tmp_path):
+    table = spark.read.parquet(f"{sf_dir('sf0.001')}/incident_reports.parquet").where("occurred_at is not null")
+    stored = tmp_path / "incident_reports.parquet"
+    table.repartitionByRange(4, "occurred_at").sortWithinPartitions("occurred_at").write.parquet(str(stored))
+    files = sorted(stored.glob("part-*"))
+    assert len(files) == 4
+    for age, file in enumerate(files):
+        os.utime(file, (1.7e9 - 60 * age,) * 2)
+    found = streams.streaming_hourly_windows(spark, str(tmp_path))
+    assert found.agg(F.sum("n")).first()[0] == table.count()
+
+
 def test_windows_wait_for_the_watermark(spark):
     rows = spark.sql("""select timestamp_ntz'2024-03-01 10:15:00' as occurred_at, 'north' as district
                         union all select timestamp_ntz'2024-03-03 09:00:00', 'north'""")

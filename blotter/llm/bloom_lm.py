@@ -1,43 +1,54 @@
-"""Language-model scores from counts in a log-frequency Bloom filter.
+"""Language-model scores from counts in log-frequency Bloom filters.
 
-The filter holds words and word pairs with their counts on a logarithmic
-scale: an n-gram of level ``q`` is stored ``q`` times, with the numbers 1 to
-``q``.  A lookup probes 1, 2, 3 ... until a probe misses, which gives the level
-and from it the count.  The probability of a word is its discounted pair count
-plus a share, by its own frequency, of what the pairs leave over.
+The filters hold every word pair of the training texts with its count on a
+logarithmic scale: a pair of level ``q`` is stored ``q`` times, with the numbers
+1 to ``q``.  A lookup probes 1, 2, 3 ... until a probe misses, which gives the
+level and from it the count.  The probability of a word is its pair count plus
+``PRIOR`` times its own frequency, over the count of the word before it plus
+``PRIOR``.
 
-An n-gram is stored when it makes up at least ``MIN_SHARE`` of all training
-tokens.  At most ``1 / MIN_SHARE`` words and as many pairs can do that, so the
-filter that is broadcast has a fixed size limit while the counts behind it
-cover the whole corpus.
+The pairs are split by hash into segments, each with a filter of its own, and
+the segments into blocks of bounded size.  Each block is broadcast and scores
+the pairs that fall into it, so the number of blocks grows with the corpus.
 
-An exact add-one unigram score stands beside it.  Frequent words are looked up
-where the text is read, and only the rare ones are joined with their counts."""
+The counts of single words are exact, and an add-one unigram score stands beside
+the model's.  Words that make up at least ``FREQUENT`` of all tokens are looked
+up where the text is read, and only the others are joined with their counts."""
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_SHARE = 2e-6
+from blotter.session import scratch_path
+
+FREQUENT = 2e-6
 # Counts of one level differ by at most this factor.
 LEVEL_BASE = 1.5
 HASHES = 5
 BITS_PER_ENTRY = 10
-# Taken from each pair count and given to the words not seen in its place.
-DISCOUNT = 0.6
+# Tokens that a word's own frequency counts for beside the pairs seen.
+PRIOR = 1000.0
+# Training tokens for each segment of the pairs, and bytes of filters in a block.
+SEGMENT_TOKENS = 1 << 20
+BLOCK_BYTES = 1 << 27
 # The end of a text, counted as a token.  No word can contain a line break.
 END = b"\n"
 # What a read text yields: its own sums, and a row for each rare token.
-PARTS = ["row", "word", "id", "n_tokens", "n_frequent", "gain", "score"]
-# Tokens that are scored at once.
+PARTS = ["row", "word", "pair", "id", "n_tokens", "n_frequent", "gain", "score"]
+# Tokens that are scored at once, and pairs that are counted at once.
 TOKENS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 22
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -80,38 +91,24 @@ class LogFrequencyFilter:
             if not len(open_keys):
                 break
             level[open_keys] = probe
-        return np.where(level > 0, self.least * LEVEL_BASE ** (level - 1) * (1 + LEVEL_BASE) / 2, 0.0)
+        # The middle of the whole numbers of a level; 1, 2 and 3 have one each.
+        low, high = (np.ceil(self.least * LEVEL_BASE ** (level - k)) for k in (1, 0))
+        return np.where(level > 0, (low + high - 1) / 2, 0.0)
 
 
 @dataclass
 class BloomModel:
-    """``words`` numbers the frequent words from 1 and has their exact counts
-    in ``known``; 0 stands for every other word.  ``left`` is how often each is
-    followed by a word with which it forms no stored pair, discounts included."""
-
-    words: dict[bytes, int]
-    known: np.ndarray
-    left: np.ndarray
-    filter: LogFrequencyFilter
+    """``words`` shares the numbers of the frequent words, from 1, and their exact
+    counts; 0 stands for every other word.  Block ``b`` of ``blocks`` shares the
+    filters of the segments that leave the rest ``b``."""
+
+    words: Broadcast
+    blocks: list[Broadcast]
+    segments: int
+    least: float
     tokens: int
     vocabulary: int
 
-    def __post_init__(self):
-        rare_tokens = self.tokens - int(self.known.sum())
-        rare_words = self.vocabulary - len(self.words)
-        own = self.filter.counts(np.arange(len(self.known), dtype=np.uint64))
-        own[0] = (rare_tokens + 1) / (rare_words + 1)
-        # A rare word has the average count of rare words; all shares sum to 1.
-        self.share = own / (own[1:].sum() + rare_tokens + 1)
-
-    def log10_probabilities(self, ids: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Of each token given the one before it."""
-        pairs, where = np.unique(before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64), return_inverse=True)
-        first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        seen = np.where((first > 0) & (second > 0), self.filter.counts(pairs), 0.0)
-        seen = np.clip(seen - DISCOUNT, 0, self.known[first])
-        return np.log10((seen + self.left[first] * self.share[second]) / np.maximum(self.known[first], 1))[where]
-
 
 def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
@@ -121,68 +118,112 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def _slices(texts: pd.Series, words: dict[bytes, int]) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:
-    """Consecutive texts as tokens: the first one's position, the tokens, their
-    numbers and the numbers of the tokens before them.  A text starts after an end."""
-    part, size, start = [], 0, 0
+def _slices(texts: pd.Series) -> Iterator[tuple[int, list[int], list[bytes], np.ndarray]]:
+    """Consecutive texts: the first one's position, where each begins among the
+    tokens, the tokens, and the keys of each with the one before it.  A text
+    starts after an end."""
+    flat, first, start = [], [], 0
     for i, text in enumerate(texts):
-        part.append(tokens(text))
-        size += len(part[-1])
-        if size >= TOKENS_AT_ONCE or i + 1 == len(texts):
-            ids = np.fromiter((words.get(w, 0) for text in part for w in text), np.int64, size)
-            yield start, part, ids, np.concatenate(([words.get(END, 0)], ids[:-1]))
-            part, size, start = [], 0, i + 1
-
+        first.append(len(flat))
+        flat += tokens(text)
+        if len(flat) >= TOKENS_AT_ONCE or i + 1 == len(texts):
+            keys = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat))
+            yield start, first, flat, _mixed(np.roll(keys, 1)) + keys
+            flat, first, start = [], [], i + 1
+
+
+def _count_pairs(segments: int):
+    """One row for each segment, with its pairs and their counts as arrays."""
+    def counted(pairs: list[np.ndarray]) -> pd.DataFrame:
+        keys, n = np.unique(np.concatenate(pairs), return_counts=True)
+        segment = (keys % np.uint64(segments)).astype(np.int64)
+        order = np.argsort(segment, kind="stable")
+        found, first = np.unique(segment[order], return_index=True)
+        return pd.DataFrame({"segment": found, "pairs": [k.tobytes() for k in np.split(keys[order], first[1:])],
+                             "n": [c.tobytes() for c in np.split(n[order], first[1:])]})
 
-def _count_pairs(shared):
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for frame in frames:
-            for _, _, ids, before in _slices(frame["text"], shared.value):
-                both = (ids > 0) & (before > 0)
-                pairs, n = np.unique(before[both] << 32 | ids[both], return_counts=True)
-                yield pd.DataFrame({"pair": pairs, "n": n})
+            for _, _, _, pairs in _slices(frame["text"]):
+                held.append(pairs)
+                size += len(pairs)
+                if size >= PAIRS_AT_ONCE:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
 
     return of
 
 
-def fit(texts: DataFrame) -> tuple[BloomModel, DataFrame]:
+def _segment_filter(part: pd.DataFrame) -> pd.DataFrame:
+    keys, where = np.unique(np.frombuffer(b"".join(part["pairs"]), np.uint64), return_inverse=True)
+    stored = LogFrequencyFilter(keys, np.bincount(where, np.frombuffer(b"".join(part["n"]), np.int64)), 1)
+    return pd.DataFrame({"segment": part["segment"].iloc[:1], "filter": [pickle.dumps(stored)]})
+
+
+def fit(texts: DataFrame, segment_tokens: int = SEGMENT_TOKENS,
+        block_bytes: int = BLOCK_BYTES) -> tuple[BloomModel, DataFrame]:
     """The model of ``texts(text)`` and the exact count of every word, as
     ``(word, n)``.  A null text is empty; it still has its end."""
+    share = texts.sparkSession.sparkContext.broadcast
     counts = texts.mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(
         F.sum("n").alias("n")).checkpoint(eager=True)
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = total * MIN_SHARE
-    frequent = counts.where(F.col("n") >= least).orderBy("word").toPandas()  # at most 1 / MIN_SHARE rows
+    least = total * FREQUENT
+    frequent = counts.where(F.col("n") >= least).toPandas()  # at most 1 / FREQUENT rows
     words = {bytes(w): i + 1 for i, w in enumerate(frequent["word"])}
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-    pairs = (texts.mapInPandas(_count_pairs(shared), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(2.0, least)).toPandas())  # at most 1 / MIN_SHARE rows
     known = np.concatenate(([0], frequent["n"].to_numpy(np.int64)))
-    left = known - np.bincount(pairs["pair"].to_numpy(np.int64) >> 32, pairs["n"] - DISCOUNT, len(known))
-    left[0] = 1.0
-    keys = np.concatenate((np.arange(1, len(known)), pairs["pair"].to_numpy(np.int64))).astype(np.uint64)
-    stored = LogFrequencyFilter(keys, np.concatenate((known[1:], pairs["n"].to_numpy(np.int64))), least)
-    return BloomModel(words, known, left, stored, int(total), int(vocabulary)), counts
-
+    segments = max(1, -(-total // segment_tokens))
+    filters = (texts.mapInPandas(_count_pairs(segments), "segment long, pairs binary, n binary").groupBy("segment")
+               .applyInPandas(_segment_filter, "segment long, filter binary").checkpoint(eager=True))
+    size = filters.agg(F.coalesce(F.sum(F.length("filter")), F.lit(0))).first()[0]
+    n_blocks = min(segments, max(1, -(-size // block_bytes)))
+    blocks = []
+    for block in range(n_blocks):
+        rows = filters.where(F.col("segment") % n_blocks == block).toPandas()  # about ``block_bytes``
+        blocks.append(share(dict(zip(rows["segment"].tolist(), rows["filter"]))))
+    return BloomModel(share((words, known)), blocks, segments, least, int(total), int(vocabulary)), counts
+
+
+def _score(model: BloomModel, block: int):
+    shared_words, shared_filters, n_blocks = model.words, model.blocks[block], len(model.blocks)
+    segments, all_shares = model.segments, model.tokens + model.vocabulary + 1
+
+    def pair_counts(pairs: np.ndarray, segment: np.ndarray) -> np.ndarray:
+        found, order = np.zeros(len(pairs)), np.argsort(segment, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(segment[order])) + 1):
+            if len(part) and (stored := shared_filters.value.get(int(segment[part[0]]))):
+                found[part] = pickle.loads(stored).counts(pairs[part])
+        return found
 
-def _score(shared):
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        gain = np.log10(model.known + 1.0)
+        words, known = shared_words.value
+        gain = np.log10(known + 1.0)
         for frame in frames:
-            for start, part, ids, before in _slices(frame["text"], model.words):
-                rows = frame["row"].to_numpy()[start:start + len(part)]
-                first = np.cumsum([0] + [len(t) for t in part[:-1]])
-                rare = np.flatnonzero(ids == 0)
+            for start, first, flat, pairs in _slices(frame["text"]):
+                rows = frame["row"].to_numpy()[start:start + len(first)]
+                ids = np.fromiter((words.get(w, 0) for w in flat), np.int64, len(flat))
+                keys, where = np.unique(pairs, return_inverse=True)
+                segment = (keys % np.uint64(segments)).astype(np.int64)
+                here = segment % n_blocks == block
+                seen = np.zeros(len(keys))
+                seen[here] = pair_counts(keys[here], segment[here])
+                seen, here = seen[where], here[where]
+                rare, frequent = np.flatnonzero(here & (ids == 0)), here & (ids > 0)
+                n = known[ids]
+                score = np.log10(np.minimum(seen, n) + PRIOR * (n + 1) / all_shares) - np.log10(n + PRIOR)
                 owner = np.searchsorted(first, rare, side="right") - 1
-                flat = [w for text in part for w in text]
-                yield pd.DataFrame({"row": rows[owner], "word": [flat[i] for i in rare]}).reindex(columns=PARTS)
+                yield pd.DataFrame({"row": rows[owner], "word": [flat[i] for i in rare],
+                                    "pair": seen[rare]}).reindex(columns=PARTS)
                 # The row's own number stands in for a word: it joins no count.
                 yield pd.DataFrame({
-                    "row": rows, "word": [b"\n%d" % r for r in rows], "id": frame["id"].iloc[start:start + len(part)],
-                    "n_tokens": [len(t) for t in part], "n_frequent": np.add.reduceat((ids > 0).astype(np.int64), first),
-                    "gain": np.add.reduceat(gain[ids], first),
-                    "score": np.add.reduceat(model.log10_probabilities(ids, before), first)})
+                    "row": rows, "word": [b"\n%d" % r for r in rows], "id": frame["id"].iloc[start:start + len(first)],
+                    "n_tokens": np.add.reduceat(here.astype(np.int64), first),
+                    "n_frequent": np.add.reduceat(frequent.astype(np.int64), first),
+                    "gain": np.add.reduceat(np.where(frequent, gain[ids], 0), first),
+                    "score": np.add.reduceat(np.where(frequent, score, 0), first)}).reindex(columns=PARTS)
 
     return of
 
@@ -194,17 +235,24 @@ def score_texts(docs: DataFrame, model: BloomModel, counts: DataFrame, id_col: s
     ``score`` is the model's log10 probability of the text and ``base_score``
     that of add-one unigrams.  ``n_known`` counts the tokens seen in training.
     A null text is empty and has one token, its end."""
-    kind = docs.schema[id_col].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = rows.mapInPandas(_score(shared), f"row long, word binary, id {kind}, n_tokens long, n_frequent long, "
-                                             "gain double, score double")
-    rare = counts.where(F.col("n") < model.tokens * MIN_SHARE)
-    base = F.sum(F.coalesce("gain", F.log10(F.col("n") + 1.0), F.lit(0.0)))
+    if len(model.blocks) > 1:  # each block reads the texts again and must find the same row numbers
+        folder = scratch_path(spark, "numbered-texts")
+        rows.write.parquet(folder)
+        rows = spark.read.parquet(folder)
+    parts = reduce(DataFrame.union, [rows.mapInPandas(
+        _score(model, block), f"row long, word binary, pair double, id {kind}, n_tokens long, n_frequent long, "
+                              "gain double, score double") for block in range(len(model.blocks))])
+    rare = counts.where(F.col("n") < model.least)
+    all_shares = float(model.tokens + model.vocabulary + 1)
+    n = F.coalesce("n", F.lit(0))
+    # Every token is also the one before another, an end before the next text's
+    # first word, so the counts of the words before are those of the words.
+    score = F.log10(F.least("pair", n) + PRIOR * (n + 1) / all_shares) - F.log10(n + PRIOR)
     return (parts.join(rare, "word", "left").groupBy("row")
             .agg(F.max("id").alias(id_col), F.sum("n_tokens").alias("n_tokens"),
                  F.sum(F.coalesce("n_frequent", F.col("n").isNotNull().cast("long"))).alias("n_known"),
-                 base.alias("base"), F.sum("score").alias("score"))
+                 F.sum(F.coalesce("gain", F.log10(n + 1.0))).alias("base"), F.sum(F.coalesce("score", score)).alias("score"))
             .select(id_col, "n_tokens", "n_known",
-                    (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.vocabulary + 1))))
-                    .alias("base_score"), "score"))
+                    (F.col("base") - F.col("n_tokens") * F.log10(F.lit(all_shares))).alias("base_score"), "score"))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm import (bloom_lm, decontamination, language, packing, queries, resampling, toxicity, urls, warc)
 from blotter.session import scratch_path
@@ -263,3 +264,18 @@ def test_language_model_of_nothing(spark):
     assert bloom_lm.score_texts(none, model, counts).count() == 0
     one = bloom_lm.score_texts(spark.createDataFrame([(1, None)], DOCS), model, counts).first()
     assert one.n_tokens == 1 and one.n_known == 0 and math.isfinite(one.score)
+
+
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    """Two words seen twice among two million tokens, always in one order."""
+    filler = spark.range(2000).select(F.expr("repeat(concat('w', id % 50, ' x '), 500)").alias("text"))
+    texts = filler.union(spark.createDataFrame([("amber newt",), ("amber newt",)], "text string"))
+    docs = spark.createDataFrame([(1, "amber newt"), (2, "newt amber"), (3, None), (4, "w1 x unseen")], DOCS)
+    found = []
+    for block_bytes in (bloom_lm.BLOCK_BYTES, 100):
+        model, counts = bloom_lm.fit(texts, segment_tokens=300_000, block_bytes=block_bytes)
+        found.append({r.doc_id: r[1:] for r in bloom_lm.score_texts(docs, model, counts).collect()})
+        assert found[-1][1][-1] > found[-1][2][-1] + 1
+    assert len(model.blocks) > 1
+    for i, values in found[0].items():
+        assert values == pytest.approx(found[1][i])

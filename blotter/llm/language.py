@@ -4,10 +4,11 @@ A known word scores each language by the log of its relative frequency there.
 An unseen word falls back to its character n-grams, from the longest order
 down, and takes the first order of which it has a known n-gram.
 
-A word or n-gram is known when it makes up at least ``MIN_SHARE`` of all
-training occurrences of its order.  At most ``1 / MIN_SHARE`` of an order can
-do that, however large the corpus, so the model's size is bounded before it is
-broadcast."""
+A word or n-gram is known when it makes up at least ``MIN_SHARE`` of the
+training occurrences of its order in any one language, so a small language keeps
+its vocabulary beside a dominant one.  At most ``1 / MIN_SHARE`` of an order can
+do that in each language, however large the corpus, so the model's size is
+bounded before it is broadcast."""
 
 from __future__ import annotations
 
@@ -116,12 +117,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     grams = (words.mapInPandas(_count_grams, "lang string, order int, gram string, n long")
              .groupBy("lang", "order", "gram").agg(F.sum("n").alias("n")))
     counts = words.select("lang", F.lit(0).alias("order"), "gram", "n").union(grams).checkpoint(eager=True)
-    sizes = counts.groupBy("order", "lang").agg(F.sum("n").alias("n")).toPandas()
-    totals = sizes.groupby("order")["n"].sum()
-    least = F.create_map(*[F.lit(x) for order, n in totals.items() for x in (int(order), float(n * min_share))]
-                         ) if len(totals) else F.create_map(F.lit(0), F.lit(0.0))
-    known = (counts.groupBy("order", "gram").agg(F.sum("n").alias("all"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by_lang")).where(F.col("all") >= least[F.col("order")]))
+    totals = counts.groupBy("order", "lang").agg(F.sum("n").alias("total"))
+    sizes = totals.withColumnRenamed("total", "n").toPandas()
+    known = (counts.join(F.broadcast(totals), ["order", "lang"])  # a row for each language and order
+             .groupBy("order", "gram").agg(F.max(F.col("n") >= F.col("total") * min_share).alias("known"), F.map_from_entries(
+                 F.collect_list(F.struct("lang", "n"))).alias("by_lang")).where("known"))
     langs = sorted(sizes["lang"].unique())
     per_lang = {order: part.set_index("lang")["n"].reindex(langs, fill_value=0).to_numpy()
                 for order, part in sizes.groupby("order")}

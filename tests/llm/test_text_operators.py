@@ -279,3 +279,10 @@ def test_rare_pairs_count_in_a_large_corpus(spark):
     assert len(model.blocks) > 1
     for i, values in found[0].items():
         assert values == pytest.approx(found[1][i])
+
+
+def test_small_language_keeps_its_words(spark):
+    model = language.fit(spark.createDataFrame(
+        [("the cat and the dog " * 400, "en"), ("kala ja kissa", "fi")], "text string, lang string"), min_share=0.01)
+    assert {"kala", "kissa", "the"} <= model.tables[0].keys()
+    assert model.predict("kissa")[0] == "fi"

@@ -77,19 +77,29 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def with_packing_columns(docs: DataFrame) -> DataFrame:
+def with_packing_columns(docs: DataFrame, cluster: str | None = None) -> DataFrame:
     """``docs`` as packing wants them: length in words, source and cluster.
 
-    Texts that differ only in letter case or spacing are one cluster."""
+    Without a column ``cluster``, texts that differ only in letter case or
+    spacing are one cluster."""
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ")
-    return docs.select("doc_id", "source", words.alias("words")).select(
+    return docs.select("*", words.alias("words")).select(
         "doc_id", "source", F.when(F.array_join("words", "") != "", F.size("words")).alias("length"),
-        F.xxhash64("words").alias("cluster"))
+        (F.col(cluster) if cluster else F.xxhash64("words")).alias("cluster"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequence and place of every piece of every document."""
-    return packing.pack(with_packing_columns(_table(spark, sf_dir, "documents")))
+    """The training sequence and place of every piece of every document.
+
+    Near duplicates are one cluster and never share a sequence.  They are found
+    by row, as ids can be missing or repeated."""
+    folder = scratch_path(spark, "numbered-documents")
+    _table(spark, sf_dir, "documents").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text").write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(docs, "row").select("row", "component_id")
+    columns = with_packing_columns(docs.join(groups, "row"), "component_id")
+    return packing.pack(columns.checkpoint(eager=True))
 
 
 def quality_sample(spark: SparkSession, sf_dir: str) -> DataFrame:

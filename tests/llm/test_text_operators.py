@@ -286,3 +286,11 @@ def test_small_language_keeps_its_words(spark):
         [("the cat and the dog " * 400, "en"), ("kala ja kissa", "fi")], "text string, lang string"), min_share=0.01)
     assert {"kala", "kissa", "the"} <= model.tables[0].keys()
     assert model.predict("kissa")[0] == "fi"
+
+
+def test_near_copies_are_not_packed_together(spark, tmp_path):
+    words = [f"w{n}" for n in np.random.default_rng(3).integers(0, 5000, 600)]
+    copy = [*words[:300], "other", *words[301:]]
+    spark.createDataFrame([(1, "a", " ".join(words)), (2, "b", " ".join(copy))], "doc_id long, source string, text string"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    assert len({r.bin for r in queries.packed_documents(spark, str(tmp_path)).collect()}) == 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.llm import (bloom_lm, decontamination, language, lattice, packing, resampling, simhash, toxicity, urls,
                          warc)
 from blotter.llm.labels import labelled_sample
+from blotter.llm.main_text import main_text
 from blotter.session import scratch_path
 
 
@@ -131,3 +132,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bloom_lm.score_texts(docs, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without menus, adverts and other furniture."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.select("*", F.length("text").cast("long").alias("n_chars"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (bloom_lm, decontamination, language, lattice, packing, resampling, simhash, toxicity, urls,
-                         warc)
+from blotter.llm import (bloom_lm, decontamination, language, lattice, lexical_search, packing, resampling, simhash,
+                         toxicity, urls, warc)
 from blotter.llm.labels import labelled_sample
 from blotter.llm.main_text import main_text
 from blotter.session import scratch_path
@@ -138,3 +138,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each page, without menus, adverts and other furniture."""
     pages = _table(spark, sf_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
     return pages.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))

@@ -34,23 +34,27 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.category_probabilities(spark, model, F.col("text"))[1] < TOXIC)
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those in ``ids(unwanted)``."""
-    return docs.join(ids, docs["doc_id"] == ids["unwanted"], "left_anti")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``(row, doc, text)``: every row with a number of its own, as ids can be
+    missing or repeated.  It is stored, so that the numbers stay the same."""
+    folder = scratch_path(spark, "numbered-rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    return spark.read.parquet(folder).withColumn("text", F.col("doc.text"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Rows that repeat the kept id stay, as do rows without an id."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    return _without(docs, groups.where("doc_id != component_id").select(F.col("doc_id").alias("unwanted")))
+    """Keep the first row of each near-duplicate group."""
+    rows = _numbered(spark, docs)
+    groups = simhash.near_duplicates(rows.select("row", "text"), "row")
+    return rows.join(groups.where("row = component_id").select("row"), "row", "left_semi").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark passage.  Rows without an id stay."""
-    found = decontamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where("n_hit > 0").select(F.col("doc_id").alias("unwanted")))
+    """Keep rows that hold no benchmark passage."""
+    rows = _numbered(spark, docs)
+    found = decontamination.find_contamination(
+        rows.select("row", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row")
+    return rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti").select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +67,9 @@ STAGES = [("language", known_language), ("toxicity", not_toxic), ("near duplicat
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the last one's result."""
+    """Apply all stages to ``documents`` and return the last one's result.
+
+    Null texts go in the first stage.  An empty table gives an empty result."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

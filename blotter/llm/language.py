@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ MIN_SHARE = 5e-6
 ORDERS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 # Words whose scores a Python worker remembers from text to text.
-REMEMBERED = 1_000_000
+REMEMBERED = 1 << 16
+# The seed of Spark's xxhash64.
+SEED = 42
 
 letters = re.compile(r"[^\W\d_]+").findall
 
@@ -58,9 +61,13 @@ def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class LanguageModel:
-    """Log frequencies of known words and n-grams, one number per language."""
+    """Log frequencies of known words and n-grams, one number per language.
 
-    def __init__(self, langs: list[str], tables: dict[int, dict[str, np.ndarray]]):
+    ``tables`` has for each order the sorted hashes of its known n-grams and a
+    matrix with their log frequencies.  Two of a million n-grams share a 64-bit
+    hash in one of 30 million models."""
+
+    def __init__(self, langs: list[str], tables: dict[int, tuple[np.ndarray, np.ndarray]]):
         self.langs, self.tables, self.rows = langs, tables, None
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -69,40 +76,57 @@ class LanguageModel:
         # The pattern also takes signs such as a raised two, which aren't letters.
         if not self.langs or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
-        if self.rows is None or len(self.rows) > REMEMBERED:
+        if self.rows is None or len(self.rows.at) > REMEMBERED:
             self.rows = WordRows(self)
-        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-        total = self.rows.scores[at].sum(axis=0)
+        total = self.rows.of(words).sum(axis=0, dtype=float)
         best = int(total.argmax())
         return self.langs[best], float(1 / np.exp(total - total[best]).sum())
 
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self.tables[0].get(word)
-        return self._back_off(word) if known is None else known
-
-    def _back_off(self, word: str) -> np.ndarray:
-        for order in ORDERS:
-            known = self.tables[order]
-            scores = [known[g] for g in character_grams(word, order) if g in known]
-            if scores:
-                return sum(scores) / len(scores)
-        return np.zeros(len(self.langs))
-
-
-class WordRows(dict):
-    """The row of ``scores`` that holds each word met so far."""
+    def knows(self, word: str) -> bool:
+        return bool(self._find(0, [word])[0][0])
+
+    def _find(self, order: int, grams: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which n-grams are known, and the log frequencies of those."""
+        keys, scores = self.tables[order]
+        hashes = np.fromiter((xxhash.xxh64_intdigest(g.encode(), SEED) for g in grams), np.uint64, len(grams))
+        if not len(keys):
+            return np.zeros(len(grams), bool), scores
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        known = keys[at] == hashes
+        return known, scores[at[known]]
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """The log frequencies of each word, or the mean over its known n-grams of
+        the longest order that has one, or zeros."""
+        out, left = np.zeros((len(words), len(self.langs)), np.float32), np.arange(len(words))
+        for order in (0, *ORDERS):
+            grams = [character_grams(words[i], order) if order else [words[i]] for i in left]
+            known, scores = self._find(order, [g for own in grams for g in own])
+            owner = np.repeat(np.arange(len(left)), [len(own) for own in grams])[known]
+            n, sums = np.bincount(owner, minlength=len(left)), np.zeros((len(left), len(self.langs)))
+            np.add.at(sums, owner, scores)
+            out[left[n > 0]] = sums[n > 0] / n[n > 0, None]
+            left = left[n == 0]
+            if not len(left):
+                break
+        return out
+
+
+class WordRows:
+    """The scores of the words met so far, as rows of one matrix."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.model, self.scores = model, np.zeros((1024, len(model.langs)))
+        self.model, self.at = model, {}
+        self.scores = np.zeros((1024, len(model.langs)), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.scores):
-            self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
-        self.scores[row] = self.model.word_scores(word)
-        self[word] = row
-        return row
+    def of(self, words: list[str]) -> np.ndarray:
+        if new := [word for word in dict.fromkeys(words) if word not in self.at]:
+            first = len(self.at)
+            self.at.update(zip(new, range(first, first + len(new))))
+            while len(self.at) > len(self.scores):
+                self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
+            self.scores[first:len(self.at)] = self.model.word_scores(new)
+        return self.scores[np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))]
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -125,14 +149,17 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     langs = sorted(sizes["lang"].unique())
     per_lang = {order: part.set_index("lang")["n"].reindex(langs, fill_value=0).to_numpy()
                 for order, part in sizes.groupby("order")}
-    tables: dict[int, dict[str, np.ndarray]] = {order: {} for order in (0, *ORDERS)}
-    for order, gram, by_lang in known.select("order", "gram", "by_lang").toLocalIterator():
-        tables[order][gram] = np.array([by_lang.get(lang, 0) for lang in langs], float)
-    for order, table in tables.items():
-        if table:
-            total = np.log(per_lang[order] + 0.5 * (len(table) + 1))
-            for gram, n in table.items():
-                table[gram] = np.log(n + 0.5) - total
+    # As hashes, so that neither the driver nor a worker holds the n-grams as text.
+    counted = known.select("order", F.xxhash64("gram").alias("key"), *[
+        F.coalesce(F.col("by_lang")[lang], F.lit(0)).alias(f"n{i}") for i, lang in enumerate(langs)]).toPandas()
+    tables = {}
+    for order in (0, *ORDERS):
+        part = counted[counted["order"] == order]
+        keys = part["key"].to_numpy(np.int64).astype(np.uint64)
+        n = part[[f"n{i}" for i in range(len(langs))]].to_numpy(float)
+        scores = np.log(n + 0.5) - np.log(per_lang.get(order, np.zeros(len(langs))) + 0.5 * (len(part) + 1))
+        by_key = np.argsort(keys)
+        tables[order] = keys[by_key], scores[by_key].astype(np.float32)
     return LanguageModel(langs, tables)
 
 

@@ -84,9 +84,9 @@ def with_packing_columns(docs: DataFrame, cluster: str | None = None) -> DataFra
     Without a column ``cluster``, texts that differ only in letter case or
     spacing are one cluster."""
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ")
-    return docs.select("*", words.alias("words")).select(
-        "doc_id", "source", F.when(F.array_join("words", "") != "", F.size("words")).alias("length"),
-        (F.col(cluster) if cluster else F.xxhash64("words")).alias("cluster"))
+    texts = docs.select("doc_id", "source", words.alias("words"), (F.col(cluster) if cluster else F.lit(None)).alias("cluster"))
+    return texts.select("doc_id", "source", F.when(F.array_join("words", "") != "", F.size("words")).alias("length"),
+                        F.col("cluster") if cluster else F.xxhash64("words").alias("cluster"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

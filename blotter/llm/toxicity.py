@@ -89,7 +89,8 @@ def fit_chain(labelled: DataFrame, categories: list[str], features: int = FEATUR
     """Fit the chain on ``labelled(id, text, <category 0/1> ...)``.
 
     A category that has only one value in the sample gets that value's
-    probability, 0 or 1, whatever the text."""
+    probability, 0 or 1, whatever the text.  If no feature is frequent enough,
+    every text gets the category's share of the sample."""
     make = F.udf(_features, ArrayType(StringType()), useArrow=False)
     rows = labelled.select("id", *categories, make("text").alias("words")).persist()
     sizes = rows.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first().asDict()
@@ -106,7 +107,8 @@ def fit_chain(labelled: DataFrame, categories: list[str], features: int = FEATUR
     for place, category in enumerate(categories):
         if category not in varied or not vocabulary:
             weights.append(np.zeros(len(vocabulary) + place))
-            intercepts.append(500.0 if sizes["n"] and sizes[category] else -500.0)
+            share = sizes[category] / sizes["n"] if sizes["n"] else 0.0
+            intercepts.append(float(np.log(share / (1 - share))) if 0 < share < 1 else 500.0 if share else -500.0)
             if vocabulary:
                 table = table.withColumn(f"chain{place}", F.lit(float(intercepts[-1] > 0)))
             continue

@@ -276,7 +276,7 @@ def test_rare_pairs_count_in_a_large_corpus(spark):
         model, counts = bloom_lm.fit(texts, segment_tokens=300_000, block_bytes=block_bytes)
         found.append({r.doc_id: r[1:] for r in bloom_lm.score_texts(docs, model, counts).collect()})
         assert found[-1][1][-1] > found[-1][2][-1] + 1
-    assert len(model.blocks) > 1
+    assert model.blocks > 1
     for i, values in found[0].items():
         assert values == pytest.approx(found[1][i])
 
@@ -284,7 +284,7 @@ def test_rare_pairs_count_in_a_large_corpus(spark):
 def test_small_language_keeps_its_words(spark):
     model = language.fit(spark.createDataFrame(
         [("the cat and the dog " * 400, "en"), ("kala ja kissa", "fi")], "text string, lang string"), min_share=0.01)
-    assert {"kala", "kissa", "the"} <= model.tables[0].keys()
+    assert all(map(model.knows, ("kala", "kissa", "the"))) and not model.knows("koira")
     assert model.predict("kissa")[0] == "fi"
 
 

@@ -47,8 +47,8 @@ END = b"\n"
 # What a read text yields: its own sums, and a row for each rare token.
 PARTS = ["row", "word", "pair", "id", "n_tokens", "n_frequent", "gain", "score"]
 # Tokens that are scored at once, and pairs that are counted at once.
-TOKENS_AT_ONCE = 1 << 20
-PAIRS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 17
+PAIRS_AT_ONCE = 1 << 21
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -128,19 +128,26 @@ def _slices(texts: pd.Series) -> Iterator[tuple[int, list[int], list[bytes], np.
         flat += tokens(text)
         if len(flat) >= TOKENS_AT_ONCE or i + 1 == len(texts):
             keys = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat))
-            yield start, first, flat, _mixed(np.roll(keys, 1)) + keys
+            yield start, first, flat, _mixed(_mixed(np.roll(keys, 1)) + keys)
             flat, first, start = [], [], i + 1
 
 
+def _segments_of(pairs: np.ndarray, segments: int) -> np.ndarray:
+    """The upper half of a pair's key names its segment, and the lower half the
+    pair in it.  Of a segment's million pairs, one in 4000 shares its lower half."""
+    return ((pairs >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
+
+
 def _count_pairs(segments: int):
     """One row for each segment, with its pairs and their counts as arrays."""
     def counted(pairs: list[np.ndarray]) -> pd.DataFrame:
         keys, n = np.unique(np.concatenate(pairs), return_counts=True)
-        segment = (keys % np.uint64(segments)).astype(np.int64)
+        segment = _segments_of(keys, segments)
         order = np.argsort(segment, kind="stable")
         found, first = np.unique(segment[order], return_index=True)
-        return pd.DataFrame({"segment": found, "pairs": [k.tobytes() for k in np.split(keys[order], first[1:])],
-                             "n": [c.tobytes() for c in np.split(n[order], first[1:])]})
+        keys, n = keys.astype(np.uint32)[order], n.astype(np.uint32)[order]
+        return pd.DataFrame({"segment": found, "pairs": [k.tobytes() for k in np.split(keys, first[1:])],
+                             "n": [c.tobytes() for c in np.split(n, first[1:])]})
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -158,8 +165,8 @@ def _count_pairs(segments: int):
 
 
 def _segment_filter(part: pd.DataFrame) -> pd.DataFrame:
-    keys, where = np.unique(np.frombuffer(b"".join(part["pairs"]), np.uint64), return_inverse=True)
-    stored = LogFrequencyFilter(keys, np.bincount(where, np.frombuffer(b"".join(part["n"]), np.int64)), 1)
+    keys, where = np.unique(np.frombuffer(b"".join(part["pairs"]), np.uint32), return_inverse=True)
+    stored = LogFrequencyFilter(keys, np.bincount(where, np.frombuffer(b"".join(part["n"]), np.uint32)), 1)
     return pd.DataFrame({"segment": part["segment"].iloc[:1], "filter": [pickle.dumps(stored)]})
 
 
@@ -195,7 +202,7 @@ def _score(model: BloomModel, block: int):
         found, order = np.zeros(len(pairs)), np.argsort(segment, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(segment[order])) + 1):
             if len(part) and (stored := shared_filters.value.get(int(segment[part[0]]))):
-                found[part] = pickle.loads(stored).counts(pairs[part])
+                found[part] = pickle.loads(stored).counts(pairs[part].astype(np.uint32))
         return found
 
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,7 +213,7 @@ def _score(model: BloomModel, block: int):
                 rows = frame["row"].to_numpy()[start:start + len(first)]
                 ids = np.fromiter((words.get(w, 0) for w in flat), np.int64, len(flat))
                 keys, where = np.unique(pairs, return_inverse=True)
-                segment = (keys % np.uint64(segments)).astype(np.int64)
+                segment = _segments_of(keys, segments)
                 here = segment % n_blocks == block
                 seen = np.zeros(len(keys))
                 seen[here] = pair_counts(keys[here], segment[here])

@@ -8,17 +8,14 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import encoding, features, models
+from blotter.operators import encoding, features, models, pruning
 from blotter.plans.features import LABEL, labelled_rows, with_holdout_split
 
 ADDRESS = features.ADDRESS_FEATURES
 CALENDAR = features.CALENDAR_FEATURES
-# Smallest tree node in rows.  Smaller leaves hold too few rows to vote: a deep
-# tree then memorises combinations that it saw once.
+# Smallest node of the forest's trees in rows.  Smaller leaves hold too few rows to
+# vote: a deep tree then memorises combinations that it saw once.
 NODE_ROWS = 50
-# The address tree has one bin per address, and the cost of a node grows with
-# the square of the bins, so its nodes are larger.
-ADDRESS_NODE_ROWS = 100
 # Regularisation strengths 1e-5 ... 1e5 (outer) times intercept on, off (inner).
 GRID = [(10.0 ** e, icpt) for e in range(-5, 6) for icpt in (True, False)]
 
@@ -137,12 +134,9 @@ def tuning_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_tree(spark: SparkSession, data_dir: str, calendar: bool = True):
     rows, vocab = prepared(spark, data_dir, calendar=calendar)
     cols = CALENDAR if calendar else ADDRESS
-    train = _train(rows)
-    n = train.count()
-    learner = models.decision_tree(models.max_bins(vocab, cols),
-                                   min_instances=NODE_ROWS if calendar else ADDRESS_NODE_ROWS)
-    train = models.tree_partitions(train, n)
-    return rows, vocab, models.fit(train, vocab, cols, LABEL, learner)
+    # Two splits on the digits of an address code single out any address.
+    digits = () if calendar else ("address",)
+    return rows, vocab, pruning.fit_pruned_tree(_train(rows), vocab, cols, LABEL, digits)
 
 
 def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:

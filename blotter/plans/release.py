@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import bayes, encoding, models
+from blotter.operators import bayes, encoding, models, pruning
 from blotter.operators.features import ADDRESS_FEATURES, CALENDAR_FEATURES, LABEL, address_features, labelled
 from blotter.plans.models import NODE_ROWS
 from blotter.session import shared_dir
@@ -79,8 +79,8 @@ def _fit_bayes(train: DataFrame, vocabulary: Vocabulary) -> Released:
 
 CANDIDATES: dict[str, Callable[[DataFrame, Vocabulary], Released]] = {
     "logistic_regression": _pipeline(ADDRESS_FEATURES, lambda v: models.logistic(1.0, True)),
-    "decision_tree": _pipeline(CALENDAR_FEATURES, lambda v: models.decision_tree(
-        models.max_bins(v, CALENDAR_FEATURES), min_instances=NODE_ROWS)),
+    "decision_tree": lambda train, vocabulary: Released(vocabulary[LABEL], pruning.fit_pruned_tree(
+        train, vocabulary, CALENDAR_FEATURES, LABEL), vector_to_array("probability")),
     "random_forest": _pipeline(ADDRESS_FEATURES, lambda v: models.random_forest(
         models.max_bins(v, ADDRESS_FEATURES, digits=["address"]), min_instances=NODE_ROWS), ("address",)),
     "naive_bayes": _fit_bayes,

@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
@@ -49,11 +50,37 @@ def digit_stages(column: str, arity: int) -> list:
                                                       handleInvalid="keep") for d in ("high", "low")]
 
 
+def likeness_order(train: DataFrame, column: str, label: str, values: Sequence[str],
+                   min_rows: int) -> tuple[list[str], float]:
+    """``values`` in an order that puts those with like shares of labels together,
+    and the middle of those that tell nothing, where unseen values belong.
+
+    Each value is placed by the first principal component of its label shares in
+    ``train``, drawn towards the middle if it has few rows.  Values with fewer than
+    ``min_rows`` tell nothing reliable and stand in the middle, by name."""
+    counts = train.groupBy(column, label).count().where(F.col(column).isNotNull())
+    sizes = counts.groupBy(column).agg(F.sum("count").alias("size")).where(F.col("size") >= min_rows)
+    table = counts.join(sizes, column).toPandas().pivot_table(index=column, columns=label, values="count", fill_value=0.0)
+    at: dict[str, float] = {}
+    if len(table):
+        size = table.sum(axis=1).to_numpy()
+        shares = table.to_numpy() / size[:, None]
+        apart = shares - np.average(shares, axis=0, weights=size)
+        axis = np.linalg.eigh((apart * size[:, None]).T @ apart)[1][:, -1]
+        axis *= np.sign(axis[np.abs(axis).argmax()])
+        at = dict(zip(table.index, apart @ axis * size / (size + min_rows)))
+    order = sorted(values, key=lambda v: (at.get(v, 0.0), v))
+    below, above = (sum(sign * at.get(v, 0.0) > 0 for v in values) for sign in (-1, 1))
+    return order, (below + len(values) - above) / 2 - 0.5
+
+
 def feature_stages(vocab: dict[str, list[str]], features: Sequence[str],
-                   one_hot: bool = False, digits: Sequence[str] = ()) -> list:
+                   one_hot: bool = False, digits: Sequence[str] = (), ordered: dict[str, float] | None = None) -> list:
     """Stages that turn raw feature columns into the ``features`` vector.
 
-    Features named in ``digits`` enter it as two digits of their code."""
+    Features named in ``digits`` enter it as two digits of their code, and the
+    codes of those in ``ordered`` as numbers, so that trees split them by order.
+    ``ordered`` says where null and unseen values stand among the codes."""
     idx = [f"{c}_idx" for c in features]
     stages: list = [StringIndexerModel.from_labels(vocab[c], inputCol=c, outputCol=o,
                                                    handleInvalid="keep")
@@ -67,6 +94,12 @@ def feature_stages(vocab: dict[str, list[str]], features: Sequence[str],
         stages += digit_stages(column, len(vocab[column]))
         at = idx.index(f"{column}_idx")
         idx[at:at + 1] = [f"{column}_high_idx", f"{column}_low_idx"]
+    for column, unseen in (ordered or {}).items():
+        # The new column lacks the mark that says that the codes are names.
+        stages.append(SQLTransformer(statement=(
+            f"SELECT *, if({column}_idx < {len(vocab[column])}, {column}_idx, double({unseen})) AS {column}_order_idx "
+            "FROM __THIS__")))
+        idx[idx.index(f"{column}_idx")] = f"{column}_order_idx"
     stages.append(VectorAssembler(inputCols=idx, outputCol="features"))
     return stages
 
@@ -119,14 +152,14 @@ def random_forest(bins: int, num_trees: int = 50, impurity: str = "entropy", max
 
 
 def fit(train: DataFrame, vocab: dict[str, list[str]], features: Sequence[str], label: str,
-        learner, one_hot: bool = False, digits: Sequence[str] = ()) -> PipelineModel:
+        learner, one_hot: bool = False, digits: Sequence[str] = (), ordered: dict[str, float] | None = None) -> PipelineModel:
     """Fit feature coding plus ``learner`` on the training rows.
 
     The label is coded for training only; the fitted pipeline needs
     nothing but the feature columns to score, and names its predictions
     through the label vocabulary it carries.
     """
-    stages = feature_stages(vocab, features, one_hot, digits) + [
+    stages = feature_stages(vocab, features, one_hot, digits, ordered) + [
         learner,
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(vocab[label])),
     ]

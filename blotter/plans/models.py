@@ -16,6 +16,8 @@ CALENDAR = features.CALENDAR_FEATURES
 # Smallest node of the forest's trees in rows.  Smaller leaves hold too few rows to
 # vote: a deep tree then memorises combinations that it saw once.
 NODE_ROWS = 50
+# Groups of neighbours in the order of addresses between which the forest can split.
+ADDRESS_BINS = 64
 # Regularisation strengths 1e-5 ... 1e5 (outer) times intercept on, off (inner).
 GRID = [(10.0 ** e, icpt) for e in range(-5, 6) for icpt in (True, False)]
 
@@ -151,13 +153,19 @@ def decision_tree_address_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(models.score(model, rows))
 
 
+def forest_on_addresses(train: DataFrame, vocab: dict[str, list[str]]):
+    """The forest on four columns.  Addresses stand in an order of likeness, which
+    needs few bins however many there are."""
+    order, middle = models.likeness_order(train, "address", LABEL, vocab["address"], NODE_ROWS)
+    learner = models.random_forest(models.max_bins(vocab, ADDRESS[:-1], floor=ADDRESS_BINS), min_instances=NODE_ROWS)
+    ready = models.tree_partitions(train, train.count())
+    return models.fit(ready, {**vocab, "address": order}, ADDRESS, LABEL, learner, ordered={"address": middle})
+
+
 @fitted_once
 def fit_forest(spark: SparkSession, data_dir: str):
     rows, vocab = prepared(spark, data_dir, train_vocab=True)
-    train = _train(rows)
-    learner = models.random_forest(models.max_bins(vocab, ADDRESS, digits=["address"]), min_instances=NODE_ROWS)
-    train = models.tree_partitions(train, train.count())
-    return rows, vocab, models.fit(train, vocab, ADDRESS, LABEL, learner, digits=["address"])
+    return rows, vocab, forest_on_addresses(_train(rows), vocab)
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import bayes, encoding, models, pruning
 from blotter.operators.features import ADDRESS_FEATURES, CALENDAR_FEATURES, LABEL, address_features, labelled
-from blotter.plans.models import NODE_ROWS
+from blotter.plans.models import forest_on_addresses
 from blotter.session import shared_dir
 from blotter.sinks.tables import write_table
 from blotter.sources.drops import parse_drop_lines
@@ -52,15 +52,6 @@ class Released:
                         f"{folder}/statistics")
 
 
-def _pipeline(features: list[str], learner: Callable[[Vocabulary], object], digits: tuple[str, ...] = ()):
-    def fit(train: DataFrame, vocabulary: Vocabulary) -> Released:
-        ready = models.tree_partitions(train, train.count())
-        fitted = models.fit(ready, vocabulary, features, LABEL, learner(vocabulary), digits=digits)
-        return Released(vocabulary[LABEL], fitted, vector_to_array("probability"))
-
-    return fit
-
-
 def _fit_bayes(train: DataFrame, vocabulary: Vocabulary) -> Released:
     stages = Pipeline(stages=models.feature_stages(vocabulary, ADDRESS_FEATURES)).fit(train)
     codes = [f"{c}_idx" for c in ADDRESS_FEATURES]
@@ -78,11 +69,12 @@ def _fit_bayes(train: DataFrame, vocabulary: Vocabulary) -> Released:
 
 
 CANDIDATES: dict[str, Callable[[DataFrame, Vocabulary], Released]] = {
-    "logistic_regression": _pipeline(ADDRESS_FEATURES, lambda v: models.logistic(1.0, True)),
+    "logistic_regression": lambda train, vocabulary: Released(vocabulary[LABEL], models.fit(
+        train, vocabulary, ADDRESS_FEATURES, LABEL, models.logistic(1.0, True)), vector_to_array("probability")),
     "decision_tree": lambda train, vocabulary: Released(vocabulary[LABEL], pruning.fit_pruned_tree(
         train, vocabulary, CALENDAR_FEATURES, LABEL), vector_to_array("probability")),
-    "random_forest": _pipeline(ADDRESS_FEATURES, lambda v: models.random_forest(
-        models.max_bins(v, ADDRESS_FEATURES, digits=["address"]), min_instances=NODE_ROWS), ("address",)),
+    "random_forest": lambda train, vocabulary: Released(
+        vocabulary[LABEL], forest_on_addresses(train, vocabulary), vector_to_array("probability")),
     "naive_bayes": _fit_bayes,
 }
 

@@ -99,3 +99,22 @@ def test_one_hot_job_scores_the_test_rows(spark):
     assert out.columns == ["report_id", "split", "label", "prediction"]
     assert out.count() == M.logistic_train_score_job(spark, folder).count()
     assert out.where("(split = 'test') != (prediction is not null)").count() == 0
+
+
+def test_forest_job_law(spark):
+    """Four input columns, and hardly worse than the most frequent label."""
+    out = M.random_forest_job(spark, sf_dir("sf0.01")).persist()
+    right = out.filter("split = 'test'").select(F.avg(F.col("correct").cast("double"))).first()[0]
+    assert right >= _majority_share(out) - 0.01
+    columns, forest = models.tree_parts(M.fit_forest(spark, sf_dir("sf0.01"))[2])
+    assert len(columns) == forest.numFeatures == 4
+    out.unpersist()
+
+
+def test_values_with_like_labels_stand_together(spark):
+    rows = [(f"{kind}{i}", "xy"[kind == "b"]) for kind in "ab" for i in range(4) for _ in range(30)]
+    rows += [(f"{kind}{i}", "yx"[kind == "b"]) for kind in "ab" for i in range(4) for _ in range(5)] + [("rare", "x"), (None, "y")]
+    frame = spark.createDataFrame(rows, "place string, label string")
+    values = sorted({r[0] for r in rows if r[0]})
+    order, middle = models.likeness_order(frame, "place", "label", values, 20)
+    assert "".join(v[0] for v in order) in ("aaaarbbbb", "bbbbraaaa") and middle == 4

@@ -74,19 +74,42 @@ class LogFrequencyFilter:
         self.size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
         bits = np.zeros(self.size, bool)
         for level in range(1, self.levels + 1):
-            bits[self._places(keys[levels >= level], level)] = True
+            for places in _places(keys[levels >= level], level, np.uint64(self.size)):
+                bits[places] = True
         self.bits = np.packbits(bits)
 
-    def _places(self, keys: np.ndarray, level: int) -> np.ndarray:
-        one = _mixed(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-        two = _mixed(one) | np.uint64(1)
-        return np.stack([(one + np.uint64(h) * two) % np.uint64(self.size) for h in range(HASHES)]).astype(np.int64)
-
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The estimated count of each key, 0 where the first probe misses."""
-        level, open_keys = np.zeros(len(keys)), np.arange(len(keys))
+        return FilterBlock({0: self}).counts(keys, np.zeros(len(keys), np.int64))
+
+
+def _places(keys: np.ndarray, level: int, size: np.ndarray) -> np.ndarray:
+    """The bits that stand for each key at a level, in filters of ``size`` bits."""
+    one = _mixed(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    two = _mixed(one) | np.uint64(1)
+    return np.stack([(one + np.uint64(h) * two) % size for h in range(HASHES)]).astype(np.int64)
+
+
+class FilterBlock:
+    """The filters of several segments side by side, so that keys of all of them
+    are looked up together."""
+
+    def __init__(self, stored: dict[int, LogFrequencyFilter]):
+        self.segments = np.array(sorted(stored), np.int64)
+        parts = [stored[s] for s in self.segments.tolist()]
+        self.sizes = np.array([p.size for p in parts], np.uint64)
+        self.starts = np.cumsum([0, *(8 * len(p.bits) for p in parts)])
+        self.bits = np.concatenate([np.zeros(0, np.uint8), *(p.bits for p in parts)])
+        self.levels, self.least = max((p.levels for p in parts), default=0), max((p.least for p in parts), default=1.0)
+
+    def counts(self, keys: np.ndarray, segment: np.ndarray) -> np.ndarray:
+        """The estimated count of each key in its segment, 0 where there is none."""
+        level = np.zeros(len(keys))
+        at = np.searchsorted(self.segments, segment)
+        open_keys = np.flatnonzero(np.isin(segment, self.segments))
         for probe in range(1, self.levels + 1):
-            places = self._places(keys[open_keys], probe)
+            own = at[open_keys]
+            places = _places(keys[open_keys], probe, self.sizes[own]) + self.starts[own]
             open_keys = open_keys[(self.bits[places >> 3] >> (7 - (places & 7)) & 1).all(axis=0)]
             if not len(open_keys):
                 break
@@ -190,7 +213,7 @@ def fit(texts: DataFrame, segment_tokens: int = SEGMENT_TOKENS,
     blocks = []
     for block in range(n_blocks):
         rows = filters.where(F.col("segment") % n_blocks == block).toPandas()  # about ``block_bytes``
-        blocks.append(share(dict(zip(rows["segment"].tolist(), rows["filter"]))))
+        blocks.append(share(FilterBlock({s: pickle.loads(f) for s, f in zip(rows["segment"].tolist(), rows["filter"])})))
     return BloomModel(share((words, known)), blocks, segments, least, int(total), int(vocabulary)), counts
 
 
@@ -198,13 +221,6 @@ def _score(model: BloomModel, block: int):
     shared_words, shared_filters, n_blocks = model.words, model.blocks[block], len(model.blocks)
     segments, all_shares = model.segments, model.tokens + model.vocabulary + 1
 
-    def pair_counts(pairs: np.ndarray, segment: np.ndarray) -> np.ndarray:
-        found, order = np.zeros(len(pairs)), np.argsort(segment, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(segment[order])) + 1):
-            if len(part) and (stored := shared_filters.value.get(int(segment[part[0]]))):
-                found[part] = pickle.loads(stored).counts(pairs[part].astype(np.uint32))
-        return found
-
     def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, known = shared_words.value
         gain = np.log10(known + 1.0)
@@ -216,7 +232,7 @@ def _score(model: BloomModel, block: int):
                 segment = _segments_of(keys, segments)
                 here = segment % n_blocks == block
                 seen = np.zeros(len(keys))
-                seen[here] = pair_counts(keys[here], segment[here])
+                seen[here] = shared_filters.value.counts(keys[here].astype(np.uint32), segment[here])
                 seen, here = seen[where], here[where]
                 rare, frequent = np.flatnonzero(here & (ids == 0)), here & (ids > 0)
                 n = known[ids]

@@ -36,7 +36,7 @@ SCHEMA = ("record_id string, record_type string, target_uri string, payload_dige
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "payload_digest": "WARC-Payload-Digest", "payload_length": "X-Payload-Length",
            "refers_to": "WARC-Refers-To"}
-FINISHED = "_archives.json"
+FINISHED = "_archives"
 ROWS_PER_BATCH = 500
 
 
@@ -106,6 +106,17 @@ class Archive(InputPartition):
         self.path = path
 
 
+def finished_writes(uri: str) -> dict[str, dict]:
+    """What each finished write into a folder left there, by the name of its list."""
+    store, folder = fs.FileSystem.from_uri(uri)
+    found = {}
+    for info in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        if info.base_name.startswith(FINISHED):
+            with store.open_input_stream(info.path) as file:
+                found[info.base_name] = json.loads(file.read())
+    return found
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict):
         self.folder, self.payload = options["path"], options.get("payload", "true").lower() != "false"
@@ -120,9 +131,12 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[Archive]:
-        store, folder = fs.FileSystem.from_uri(self.folder)
-        with store.open_input_stream(f"{folder}/{FINISHED}") as file:
-            return [Archive(f"{self.folder}/{name}") for name in json.loads(file.read())]
+        lists = finished_writes(self.folder)
+        if not lists:
+            raise FileNotFoundError(f"{self.folder} holds no finished archives")
+        replaced = {name for written in lists.values() for name in written["replaces"]}
+        return [Archive(f"{self.folder}/{archive}") for name, written in sorted(lists.items()) if name not in replaced
+                for archive in written["archives"]]
 
     def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(partition.path)
@@ -148,8 +162,11 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict):
-        self.folder = options["path"]
+    """Each write adds archives and a list of them.  One that overwrites names the
+    lists that no longer count; no file is removed."""
+
+    def __init__(self, options: dict, overwrite: bool):
+        self.folder, self.overwrite = options["path"], overwrite
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Written:
         store, folder = fs.FileSystem.from_uri(self.folder)
@@ -164,8 +181,10 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, folder = fs.FileSystem.from_uri(self.folder)
         store.create_dir(folder)
-        with store.open_output_stream(f"{folder}/{FINISHED}") as file:
-            file.write(json.dumps(sorted(m.name for m in messages if m)).encode())
+        written = {"archives": sorted(m.name for m in messages if m),
+                   "replaces": sorted(finished_writes(self.folder)) if self.overwrite else []}
+        with store.open_output_stream(f"{folder}/{FINISHED}-{uuid.uuid4().hex}.json") as file:
+            file.write(json.dumps(written).encode())
 
 
 class WarcSource(DataSource):
@@ -180,7 +199,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options)
+        return WarcWriter(self.options, overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -223,6 +223,19 @@ def test_archive_of_repeated_and_missing_ids(spark):
         ("1", "a", "response", None), ("1", "b", "response", None), ("2", "c", "revisit", "1"), ("2", "c", "revisit", "1")]
 
 
+def test_archives_of_every_write_are_read(spark):
+    warc.register(spark)
+    folder = scratch_path(spark, "appended")
+
+    def write(page, mode):
+        pages = spark.createDataFrame([(page, "u", f"page {page}")], "page_id long, url string, html string")
+        warc.archive_records(pages).write.format("warc").mode(mode).save(folder)
+        return sorted(r.record_id for r in spark.read.format("warc").load(folder).collect())
+
+    assert [write(1, "append"), write(2, "append"), write(3, "overwrite"), write(4, "append")] == [
+        ["1"], ["1", "2"], ["3"], ["3", "4"]]
+
+
 def test_unwanted_payloads_are_not_decoded():
     row = dict(record_id="1", record_type="response", target_uri="u", payload_digest="d", payload_length=3,
                refers_to=None, payload=b"abc")

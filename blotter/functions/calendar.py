@@ -34,3 +34,10 @@ def bucket_label(bucket: Column | str, width: Column | int) -> Column:
 def weekday_name(ts: Column | str) -> Column:
     """English weekday name of a timestamp or date (``Monday`` ... ``Sunday``)."""
     return F.date_format(_col(ts), "EEEE")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock time, whatever the
+    session's time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col.cast("timestamp_ntz"))

@@ -7,7 +7,8 @@ links nor the components ever gather in one process.
 
 A hub, which is a node with more than one in ``HUBS`` of all links, would send
 them all to one task of a join.  There are few hubs in any table, so their
-lowest neighbours are broadcast instead and the links stay where they are."""
+lowest neighbours are broadcast instead and the links stay where they are.  Up
+to ``TASK_LINKS`` links are no load for a task, so a node with fewer is no hub."""
 
 from __future__ import annotations
 
@@ -19,6 +20,8 @@ from blotter.session import shared_dir
 
 # Every link has two ends, so there are at most twice as many hubs.
 HUBS = 1000
+# Links of one node that a task takes like any others: 16 bytes each.
+TASK_LINKS = 100_000
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -36,22 +39,25 @@ def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             root = up
 
 
-def _to_lowest(grouped: DataFrame, keep_centre: bool, most: float) -> DataFrame:
+def _to_lowest(grouped: DataFrame, keep_centre: bool, most: float | None) -> DataFrame:
     """Point the neighbours of each node at the node's lowest neighbour.
 
-    Nodes with more than ``most`` neighbours are hubs."""
+    Nodes with more than ``most`` neighbours are hubs; None says that there are none."""
     lowest = grouped.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
-    hubs = lowest.where(F.col("n") > most).select("u", F.col("m").alias("hub_m"))
-    marked = grouped.join(F.broadcast(hubs), "u", "left")
-    joined = marked.where("hub_m is null").select("u", "v").join(lowest.select("u", "m"), "u").union(
-        marked.where("hub_m is not null").select("u", "v", "hub_m"))
+    if most is None:
+        joined = grouped.join(lowest.select("u", "m"), "u")
+    else:
+        hubs = lowest.where(F.col("n") > most).select("u", F.col("m").alias("hub_m"))
+        marked = grouped.join(F.broadcast(hubs), "u", "left")
+        joined = marked.where("hub_m is null").select("u", "v").join(lowest.select("u", "m"), "u").union(
+            marked.where("hub_m is not null").select("u", "v", "hub_m"))
     if not keep_centre:
         return joined.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return joined.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
         lowest.select("u", F.col("m").alias("v")))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``.
 
     ``component`` is the smallest node reachable.  Repeated links, links of a
@@ -68,7 +74,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                           .where("a is not null and b is not null"))
     while mark[0]:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        most = mark[0] / HUBS
+        # Distinct links, so no node has more neighbours than there are links.
+        most = max(mark[0] / HUBS, task_links) if mark[0] > task_links else None
         wide = _to_lowest(both, keep_centre=False, most=most).where("u > v").distinct()
         edges, new = settled(_to_lowest(wide, keep_centre=True, most=most))
         if new == mark:

@@ -32,11 +32,12 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("task_links", [1000, 20])  # without and with hubs
+def test_components_of_chains_stars_and_loops(spark, task_links):
     rng = np.random.default_rng(3)
     pairs = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 180)] + [(300, 300), (301, None)]
     pairs += [tuple(map(int, p)) for p in rng.integers(400, 600, (90, 2))]
-    got = dict(connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
+    got = dict(connected_components(spark.createDataFrame(pairs, "a long, b long"), task_links).collect())
     want = components_of(600, [p for p in pairs if None not in p])
     touched = {x for p in pairs if None not in p and p[0] != p[1] for x in p}
     assert got == {x: want[x] for x in touched}

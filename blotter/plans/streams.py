@@ -14,6 +14,10 @@ from blotter.session import scratch_path
 from blotter.sources.tables import read_incidents
 from blotter.streaming import jobs
 
+# Stored files that a micro-batch takes.  Each batch reports on every partition of
+# the state to the driver, however few rows it has, so many small ones add up.
+BATCH_BYTES = 2 ** 30
+
 
 def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good drop lines, parsed as their files arrive."""
@@ -26,7 +30,7 @@ def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _caught_up(spark: SparkSession, data_dir: str, start, read) -> DataFrame:
     out = scratch_path(spark, "stream-out")
     schema = read_incidents(spark, data_dir).schema
-    stream = jobs.report_stream(spark, f"{data_dir}/incident_report[s].parquet", schema)
+    stream = jobs.report_stream(spark, f"{data_dir}/incident_report[s].parquet", schema, None, BATCH_BYTES)
     start(stream, out, scratch_path(spark, "stream-progress")).awaitTermination()
     return read(spark, out)
 

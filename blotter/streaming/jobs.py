@@ -69,11 +69,14 @@ def read_drop_ingest(spark: SparkSession, output_dir: str) -> tuple[DataFrame, D
 
 
 def report_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                  files_per_batch: int | None = 1) -> DataFrame:
+                  files_per_batch: int | None = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """Incident rows arriving as Parquet files in arrival order.
 
-    Without ``files_per_batch``, a micro-batch takes all files there are."""
+    A micro-batch takes ``files_per_batch`` files or, without that, as many as
+    ``bytes_per_batch`` allows.  With neither it takes all files there are."""
     reader = spark.readStream.schema(schema)
+    if files_per_batch is None and bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.text import normalize
-from blotter.plans import streams
+from blotter.plans import profiles, streams
 from blotter.session import scratch_path
 from blotter.sources.drops import parse_drop_lines
+from blotter.sources.tables import read_incidents
 from blotter.streaming import jobs
+from blotter.streaming.changelog import read_changelog
 from tests.conftest import sf_dir
 
 
@@ -98,3 +100,12 @@ def test_windows_keep_clock_times_in_any_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(map(tuple, found)) == [("2024-03-31 02:00:00", 1), ("2024-03-31 03:00:00", 1)]
+
+
+def test_small_stored_files_share_a_batch(spark, scratch, monkeypatch):
+    folder = f"{scratch}/many-files"
+    read_incidents(spark, sf_dir("sf0.001")).repartition(6).write.parquet(f"{folder}/incident_reports.parquet")
+    monkeypatch.setattr(streams, "scratch_path", lambda _, purpose: f"{folder}/{purpose}")
+    counts = {tuple(r) for r in streams.streaming_category_counts(spark, folder).collect()}
+    assert counts == {tuple(r) for r in profiles.category_frequency(spark, sf_dir("sf0.001")).collect()}
+    assert read_changelog(spark, f"{folder}/stream-out").select("batch").distinct().count() == 1

@@ -113,25 +113,19 @@ def max_bins(vocab: dict[str, list[str]], features: Sequence[str], floor: int =
 
 def logistic(reg_param: float = 1.0, intercept: bool = True, max_iter: int = 100,
              tol: float = 1e-6) -> LogisticRegression:
-    """Multinomial L2 logistic regression on standardised features."""
-    return LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
+    """Multinomial L2 logistic regression on standardised features of ``counted`` rows."""
+    return LogisticRegression(featuresCol="features", labelCol="label_idx", weightCol="weight", family="multinomial",
                               regParam=reg_param, elasticNetParam=0.0, fitIntercept=intercept,
                               maxIter=max_iter, tol=tol, standardization=True)
 
 
-def tree_partitions(train: DataFrame, n_rows: int, key: str = "report_id",
-                    rows_per_partition: int = 10_000) -> DataFrame:
-    """Training rows in a number of partitions set by their count alone.
+def counted(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each different row of features and label once, with its number as ``weight``.
 
-    MLlib finds each node's best split in as many reduce tasks as the input
-    has partitions, and seeds its bootstrap per partition.  Dealing the rows
-    out by key into a count that does not depend on the cluster gives the
-    same trees everywhere.  Every partition ships a dense statistics array,
-    so the count grows with the square root beyond 64 partitions.
-    """
-    parts = math.ceil(n_rows / rows_per_partition)
-    parts = max(8, parts if parts <= 64 else math.ceil(8 * math.sqrt(parts)))
-    return train.repartition(parts, key).sortWithinPartitions(key)
+    A regression weighs it by that, which gives the same sums over fewer rows.  The
+    order within partitions is fixed, so that the sums are rounded alike each time."""
+    keys = [*features, label]
+    return train.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("weight")).sortWithinPartitions(*keys)
 
 
 def decision_tree(bins: int, impurity: str = "gini", max_depth: int = 30, seed: int = 11,
@@ -163,6 +157,8 @@ def fit(train: DataFrame, vocab: dict[str, list[str]], features: Sequence[str],
         learner,
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(vocab[label])),
     ]
+    if isinstance(learner, LogisticRegression):
+        train = counted(train, features, label)
     return Pipeline(stages=stages).fit(label_indexer(vocab, label).transform(train))
 
 
@@ -175,8 +171,8 @@ def fit_logistic_grid(train: DataFrame, vocab: dict[str, list[str]], features: S
     Returns (the fitted feature stages, the fitted regressions in grid order).
     """
     prep = Pipeline(stages=feature_stages(vocab, features)).fit(train)
-    coded = label_indexer(vocab, label).transform(train)
-    vectors = prep.transform(coded).select("features", "label_idx").persist()
+    coded = label_indexer(vocab, label).transform(counted(train, features, label))
+    vectors = prep.transform(coded).select("features", "label_idx", "weight").persist()
     try:
         vectors.count()
 

@@ -118,3 +118,11 @@ def test_values_with_like_labels_stand_together(spark):
     values = sorted({r[0] for r in rows if r[0]})
     order, middle = models.likeness_order(frame, "place", "label", values, 20)
     assert "".join(v[0] for v in order) in ("aaaarbbbb", "bbbbraaaa") and middle == 4
+
+
+def test_regression_weighs_equal_rows_by_their_number(spark):
+    """Made-up rows: each different row is learned from once, nulls included."""
+    df = _rule_rows(spark)
+    once = models.counted(df, ["colour", "shape"], "label")
+    want = df.groupBy("colour", "shape", "label").count().selectExpr("*", "double(count) AS weight").drop("count")
+    assert once.count() == 28 and sorted(map(str, once.collect())) == sorted(map(str, want.collect()))

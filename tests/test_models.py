@@ -126,3 +126,10 @@ def test_regression_weighs_equal_rows_by_their_number(spark):
     once = models.counted(df, ["colour", "shape"], "label")
     want = df.groupBy("colour", "shape", "label").count().selectExpr("*", "double(count) AS weight").drop("count")
     assert once.count() == 28 and sorted(map(str, once.collect())) == sorted(map(str, want.collect()))
+
+
+def test_fits_read_one_table_of_cleaned_rows(spark):
+    folder = sf_dir("sf0.001")
+    read = [set(M.prepared(spark, folder, **which)[0].inputFiles())
+            for which in ({}, {"calendar": True}, {"train_vocab": True})]
+    assert read[0] == read[1] == read[2] and not any("incident_reports" in path for path in read[0])

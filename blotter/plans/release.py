@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from blotter.operators import bayes, encoding, models, pruning
 from blotter.operators.features import ADDRESS_FEATURES, CALENDAR_FEATURES, LABEL, address_features, labelled
 from blotter.plans.models import forest_on_addresses
-from blotter.session import shared_dir
-from blotter.sinks.tables import write_table
+from blotter.sinks.tables import kept, write_table
 from blotter.sources.drops import parse_drop_lines
 from blotter.sources.tables import read_incidents, read_report_lines
 
@@ -57,15 +56,7 @@ def _fit_bayes(train: DataFrame, vocabulary: Vocabulary) -> Released:
     codes = [f"{c}_idx" for c in ADDRESS_FEATURES]
     coded = stages.transform(models.label_indexer(vocabulary, LABEL).transform(train))
     model = bayes.fit(bayes.class_statistics(coded, "label_idx", codes), "label_idx", codes)
-    scores = F.transform(bayes.scores(model, codes), lambda s: s["score"])
-    weights = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-    # A category that no training row has gets probability 0.
-    place = {label: i for i, label in enumerate(model.labels)}
-    places = F.array(*[F.lit(place.get(i, -1)) for i in range(len(vocabulary[LABEL]))])
-    total = F.aggregate(weights, F.lit(0.0), lambda a, w: a + w)
-    shares = F.transform(F.array(F.struct(weights.alias("w"), total.alias("total"))), lambda m: F.transform(
-        places, lambda p: F.when(p < 0, 0.0).otherwise(m["w"][F.greatest(p, F.lit(0))] / m["total"])))[0]
-    return Released(vocabulary[LABEL], stages, shares, model)
+    return Released(vocabulary[LABEL], stages, bayes.class_shares(model, codes, len(vocabulary[LABEL])), model)
 
 
 CANDIDATES: dict[str, Callable[[DataFrame, Vocabulary], Released]] = {
@@ -134,8 +125,7 @@ class Release:
 
 def choose_and_fit(history: DataFrame) -> Release:
     """Compare the candidates on the latest reports and fit the best on all."""
-    shared_dir(history.sparkSession)
-    rows = labelled(_feature_rows(history)).checkpoint(eager=True)
+    rows = kept(labelled(_feature_rows(history)), "reports")
     labels = encoding.fit_vocabulary(rows, [LABEL])[LABEL]
     train, later = split_by_time(rows)
     vocabulary = _vocabulary(train, labels)

@@ -133,3 +133,21 @@ def test_fits_read_one_table_of_cleaned_rows(spark):
     read = [set(M.prepared(spark, folder, **which)[0].inputFiles())
             for which in ({}, {"calendar": True}, {"train_vocab": True})]
     assert read[0] == read[1] == read[2] and not any("incident_reports" in path for path in read[0])
+
+
+def test_all_settings_of_a_regression_share_their_passes(spark):
+    """Made-up rows: the settings together start few jobs, and each is at its minimum."""
+    rows = [(f"{i * i % 11:02}", f"{i % 7}", "abc"[(i * i % 11 + i * 13 % 5) // 5 % 3]) for i in range(600)]
+    df = spark.createDataFrame(rows, "hour string, place string, label string")
+    cols, grid = ["hour", "place"], [(10.0 ** e, icpt) for e in (-2, 0, 2) for icpt in (True, False)]
+    vocab = encoding.fit_vocabulary(df, [*cols, "label"])
+    spark.sparkContext.setJobGroup("grid", "one fit of all settings")
+    prep, learned = models.fit_logistic_grid(df, vocab, cols, "label", grid)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("grid"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 30
+    coded = prep.transform(models.label_indexer(vocab, "label").transform(df.withColumn("weight", F.lit(1.0))))
+    for (reg, icpt), model in zip(grid, learned):
+        want = models.logistic(reg, icpt, 200, 1e-10).fit(coded)
+        assert abs(model.coefficientMatrix.toArray() - want.coefficientMatrix.toArray()).max() < 1e-4
+        assert abs(model.interceptVector.toArray() - want.interceptVector.toArray()).max() < 1e-3

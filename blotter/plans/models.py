@@ -59,9 +59,10 @@ def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cleaning text takes longer than the rest of a pass over the incidents, so all
     fits read the cleaned rows from one table."""
-    reports = features.address_features(read_incidents(spark, data_dir), keep=(
+    # Filtered as stored: a label is null only where its text is, and needs no cleaning for that.
+    reports = features.address_features(features.labelled(read_incidents(spark, data_dir)), keep=(
         "reported_at", F.month("occurred_at").alias("month"), F.year("occurred_at").alias("year")))
-    return kept(with_holdout_split(features.labelled(reports)), "reports")
+    return kept(with_holdout_split(reports), "reports")
 
 
 def prepared(spark: SparkSession, data_dir: str, calendar: bool = False, train_vocab: bool = False):

@@ -125,7 +125,7 @@ class Release:
 
 def choose_and_fit(history: DataFrame) -> Release:
     """Compare the candidates on the latest reports and fit the best on all."""
-    rows = kept(labelled(_feature_rows(history)), "reports")
+    rows = kept(_feature_rows(labelled(history)), "reports")
     labels = encoding.fit_vocabulary(rows, [LABEL])[LABEL]
     train, later = split_by_time(rows)
     vocabulary = _vocabulary(train, labels)
